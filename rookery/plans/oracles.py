@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL states exactly.
+
+Tests run each statement over the same Parquet tables, registered as views
+under their table names, and compare it with the Spark query.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
