@@ -120,7 +120,8 @@ def nested_games_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def games_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted games flattened, written partitioned by day and read back."""
     path = f"{run_dir(spark, 'games_table')}/games"
-    T.write_games_by_day(G.games_table(pgn.accepted(parsed_distinct(spark, tables_dir))), path)
+    parsed = pgn.accepted(parsed_distinct(spark, tables_dir)).checkpoint()
+    T.write_games_by_day(G.games_table(parsed), path)
     return T.read_games_by_day(spark, path)
 
 

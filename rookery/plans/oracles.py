@@ -1,7 +1,184 @@
 """Reference SQL (DuckDB dialect) for queries whose result SQL states exactly.
 
 Tests run each statement over the same Parquet tables, registered as views
-under their table names, and compare it with the Spark query.
+under their table names, and compare it with the Spark query. The statements
+work from the stored columns directly, independently of the Spark plans.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+GAMES_COUNT = "SELECT count(*) AS games FROM game_rows"
+
+OPENING_AVG_ELO = """
+SELECT id, opening, white_player_elo,
+       avg(white_player_elo) OVER (PARTITION BY opening) AS avg_white_elo
+FROM game_rows
+"""
+
+OPENING_AVG_ELO_COUNT = "SELECT count(*) AS rows FROM game_rows"
+
+MOVES_JOIN_GAMES = """
+SELECT count(*) AS pairs FROM move_rows m JOIN game_rows g ON m.game_id = g.id
+"""
+
+GAME_MOVE_COUNTS = """
+WITH m AS (SELECT DISTINCT * FROM move_rows),
+     g AS (SELECT DISTINCT id FROM game_rows),
+     c AS (SELECT game_id, count(*) AS moves,
+                  count(*) FILTER (WHERE capture) AS captures,
+                  count(*) FILTER (WHERE is_check) AS checks,
+                  count(*) FILTER (WHERE is_checkmate) AS mates
+           FROM m GROUP BY game_id)
+SELECT g.id, coalesce(c.moves, 0) AS moves, coalesce(c.captures, 0) AS captures,
+       coalesce(c.checks, 0) AS checks, coalesce(c.mates, 0) AS mates
+FROM g LEFT JOIN c ON g.id = c.game_id
+"""
+
+ORPHAN_MOVES = """
+SELECT game_id, count(DISTINCT move_id) AS moves
+FROM move_rows
+WHERE game_id IS NOT NULL
+  AND game_id NOT IN (SELECT id FROM game_rows WHERE id IS NOT NULL)
+GROUP BY game_id
+"""
+
+OPENING_STATS = """
+SELECT opening, count(*) AS games,
+       count(*) FILTER (WHERE result = 1) AS white_wins,
+       count(*) FILTER (WHERE result = 0) AS black_wins,
+       count(*) FILTER (WHERE result = 2) AS draws,
+       avg(white_player_elo) AS avg_white_elo, avg(black_player_elo) AS avg_black_elo
+FROM (SELECT DISTINCT * FROM game_rows) g
+GROUP BY opening
+"""
+
+PLAYER_ACTIVITY = """
+WITH g AS (SELECT DISTINCT * FROM game_rows),
+     s AS (SELECT white_player_name AS player, true AS white, result = 1 AS won,
+                  white_player_elo AS elo FROM g
+           UNION ALL
+           SELECT black_player_name, false, result = 0, black_player_elo FROM g)
+SELECT player, count(*) AS games, count(*) FILTER (WHERE white) AS white_games,
+       count(*) FILTER (WHERE won) AS wins, avg(elo) AS avg_elo
+FROM s GROUP BY player
+"""
+
+EVAL_SWINGS = """
+WITH e AS (SELECT DISTINCT game_id, move_id, eval FROM eval_rows),
+     d AS (SELECT game_id, move_id,
+                  abs(eval - lag(eval) OVER (PARTITION BY game_id ORDER BY move_id))::FLOAT AS swing
+           FROM e),
+     x AS (SELECT *, max(swing) OVER (PARTITION BY game_id) AS mx FROM d)
+SELECT game_id, count(*) AS evals, max(swing) AS max_swing,
+       min(CASE WHEN swing = mx THEN move_id END) AS swing_move_id
+FROM x GROUP BY game_id
+"""
+
+EVAL_MOVE_PAIRS = """
+WITH m AS (SELECT DISTINCT * FROM move_rows),
+     e AS (SELECT DISTINCT game_id, move_id, eval FROM eval_rows)
+SELECT e.game_id, e.move_id AS eval_move_id, e.eval, m.move_id, m.to_file, m.to_rank,
+       m.capture, m.is_check, m.is_checkmate
+FROM e ASOF LEFT JOIN m ON e.game_id = m.game_id AND e.move_id > m.move_id
+"""
+
+SERVING_GAMES = "SELECT DISTINCT id, opening, white_player_elo FROM game_rows"
+
+SERVING_MOVES = """
+SELECT DISTINCT game_id || ':' || CAST(move_id AS VARCHAR) AS id, game_id,
+       CAST(from_file AS INTEGER) AS from_file, CAST(from_rank AS INTEGER) AS from_rank,
+       CAST(to_file AS INTEGER) AS to_file, CAST(to_rank AS INTEGER) AS to_rank
+FROM move_rows
+"""
+
+GAMES_BY_DAY_TABLE = "SELECT day, count(*) AS games FROM game_rows GROUP BY day"
+
+GAMES_FOR_DAYS = "SELECT * FROM game_rows WHERE day >= '2023-07-01' AND day <= '2023-07-31'"
+
+GAMES_MERGE = "SELECT DISTINCT * FROM game_rows"
+
+MOVES_MERGE = """
+SELECT 'moves' AS name, count(*) AS rows FROM (SELECT DISTINCT game_id, move_id FROM move_rows)
+UNION ALL
+SELECT 'evals', count(*) FROM (SELECT DISTINCT game_id, move_id FROM eval_rows)
+"""
+
+BUCKETED_TABLES = """
+SELECT 'moves' AS name, count(*) AS rows FROM move_rows
+UNION ALL SELECT 'evals', count(*) FROM eval_rows
+"""
+
+MANIFEST_HEAD = "SELECT seq, url FROM archive_feed ORDER BY seq LIMIT 1"
+
+PENDING_FILES = """
+SELECT path, kind FROM export_files WHERE path NOT IN (SELECT path FROM load_ledger)
+"""
+
+FILE_CAP = """
+WITH r AS (SELECT path, kind, row_number() OVER (PARTITION BY kind ORDER BY path) AS rn
+           FROM export_files)
+SELECT path, kind FROM r
+WHERE (kind NOT IN ('games', 'moves') OR rn <= 2)
+  AND path NOT IN (SELECT path FROM load_ledger)
+"""
+
+LEDGER_UNION = """
+SELECT DISTINCT path FROM (
+  SELECT path FROM load_ledger
+  UNION ALL
+  SELECT path FROM export_files WHERE path NOT IN (SELECT path FROM load_ledger))
+"""
+
+INCREMENTAL_LOAD = """
+WITH f AS (SELECT kind, row_count, path IN (SELECT path FROM load_ledger) AS loaded
+           FROM export_files)
+SELECT kind, count(*) FILTER (WHERE NOT loaded) AS files,
+       coalesce(sum(row_count) FILTER (WHERE NOT loaded), 0) AS rows,
+       count(*) AS ledger
+FROM f GROUP BY kind
+"""
+
+CORPUS_SIZE = "SELECT count(*) AS documents FROM hn_comments"
+
+GAME_KEYS = """
+SELECT archive, game_no,
+       to_base64(unhex(substr(sha256(metadata || chr(10) || chr(10) || moves), 1, 24))) AS id
+FROM pgn_games
+"""
+
+TOPIC_RECORDS = """
+SELECT encode(id) AS key, id, coalesce(text, '') AS text FROM hn_comments
+"""
+
+JSONL_SINK = """
+SELECT id, text, embeddings FROM comment_vectors
+UNION ALL
+SELECT id, text, embeddings FROM comment_vectors
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "games_count": GAMES_COUNT,
+    "opening_avg_elo": OPENING_AVG_ELO,
+    "opening_avg_elo_count": OPENING_AVG_ELO_COUNT,
+    "moves_join_games": MOVES_JOIN_GAMES,
+    "game_move_counts": GAME_MOVE_COUNTS,
+    "orphan_moves": ORPHAN_MOVES,
+    "opening_stats": OPENING_STATS,
+    "player_activity": PLAYER_ACTIVITY,
+    "eval_swings": EVAL_SWINGS,
+    "eval_move_pairs": EVAL_MOVE_PAIRS,
+    "serving_games": SERVING_GAMES,
+    "serving_moves": SERVING_MOVES,
+    "games_by_day_table": GAMES_BY_DAY_TABLE,
+    "games_for_days": GAMES_FOR_DAYS,
+    "games_merge": GAMES_MERGE,
+    "moves_merge": MOVES_MERGE,
+    "bucketed_tables": BUCKETED_TABLES,
+    "manifest_head": MANIFEST_HEAD,
+    "pending_files": PENDING_FILES,
+    "file_cap": FILE_CAP,
+    "ledger_union": LEDGER_UNION,
+    "incremental_load": INCREMENTAL_LOAD,
+    "corpus_size": CORPUS_SIZE,
+    "game_keys": GAME_KEYS,
+    "topic_records": TOPIC_RECORDS,
+    "jsonl_sink": JSONL_SINK,
+}

@@ -1,0 +1,59 @@
+"""Each query with reference SQL matches DuckDB over the same tables (sf0.01)."""
+
+import glob
+import os
+
+import duckdb
+import pytest
+
+from rookery.plans import chess, files, text, warehouse
+from rookery.plans.oracles import ORACLE_SQL
+from tests.compare import rows_equal
+from tests.conftest import data_dir
+
+QUERIES = {
+    "games_count": warehouse.games_count_query,
+    "opening_avg_elo": warehouse.opening_avg_elo_query,
+    "opening_avg_elo_count": warehouse.opening_avg_elo_count_query,
+    "moves_join_games": warehouse.moves_join_games_query,
+    "game_move_counts": warehouse.game_move_counts_query,
+    "orphan_moves": warehouse.orphan_moves_query,
+    "opening_stats": warehouse.opening_stats_query,
+    "player_activity": warehouse.player_activity_query,
+    "eval_swings": warehouse.eval_swings_query,
+    "eval_move_pairs": warehouse.eval_move_pairs_query,
+    "serving_games": warehouse.serving_games_query,
+    "serving_moves": warehouse.serving_moves_query,
+    "games_by_day_table": warehouse.games_by_day_table_query,
+    "games_for_days": warehouse.games_for_days_query,
+    "games_merge": warehouse.games_merge_query,
+    "moves_merge": warehouse.moves_merge_query,
+    "bucketed_tables": warehouse.bucketed_tables_query,
+    "manifest_head": files.manifest_head_query,
+    "pending_files": files.pending_files_query,
+    "file_cap": files.file_cap_query,
+    "ledger_union": files.ledger_union_query,
+    "incremental_load": files.incremental_load_query,
+    "corpus_size": text.corpus_size_query,
+    "game_keys": chess.game_keys_query,
+    "topic_records": text.topic_records_query,
+    "jsonl_sink": text.jsonl_sink_query,
+}
+
+
+def duck(sf_dir: str):
+    con = duckdb.connect()
+    for p in glob.glob(os.path.join(sf_dir, "*.parquet")):
+        name = os.path.basename(p)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{p}')")
+    return con
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_query_matches_sql(spark, name, sf):
+    d = data_dir(sf)
+    got = QUERIES[name](spark, d)
+    expected = duck(d).execute(ORACLE_SQL[name]).fetchall()
+    ok, diff = rows_equal([tuple(r) for r in got.collect()], expected)
+    assert ok, diff
