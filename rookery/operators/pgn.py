@@ -35,6 +35,13 @@ MATE = r"^\[%eval #([+-]?[0-9]+)\]$"
 PIECE_MOVE = r"^([KQRBN]?)([a-h]?)([1-8]?)(x?)([a-h])([1-8])(?:=([QRBN]))?([+#]?)$"
 DROP = r"^([KQRBNP])@([a-h])([1-8])([+#]?)$"
 TAG_LINE = r'^\[\S+ ".*"\]$'
+# Any valid token outside comments: move number, result, parenthesis, move
+# (with optional glyph suffix), numeric glyph $1..$6 or a glyph alone.
+VALID_TOKEN = (rf"^(?:[0-9]+\.+|1-0|0-1|1/2-1/2|\*|[()]|{MOVE_BODY}(?:{GLYPH})?"
+               rf"|\$[1-6]|{GLYPH})$")
+# A clock under 24 hours, and a decimal or mate score.
+CLOCK_UNDER_24 = r"^\[%clk (?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\]$"
+SCORE = r"^\[%eval (?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)|#[+-]?[0-9]+)\]$"
 
 
 def _re(pattern: str) -> Column:
@@ -188,19 +195,15 @@ def movetext_errors(tokens: Column, entries: Column) -> Column:
     parenthesis or result, for glyphs outside $1..$6, and for commands other
     than a valid ``%clk`` (under 24 hours) or ``%eval``."""
     def valid_token(t: Column) -> Column:
-        return (
-            (t.rlike(r"^\{[^}]*\}$") & (
-                F.size(F.regexp_extract_all(t, F.lit(r"\[%"), F.lit(0)))
-                == F.size(F.regexp_extract_all(t, _re(COMMAND), F.lit(0)))))
-            | t.isin("(", ")") | t.rlike(MOVE_NUMBER) | t.isin(RESULTS)
-            | t.rlike(MOVE_TOKEN) | t.rlike(r"^\$[1-6]$") | t.rlike(rf"^(?:{GLYPH})$")
-        )
+        comment_ok = t.rlike(r"^\{[^}]*\}$") & (
+            F.size(F.regexp_extract_all(t, F.lit(r"\[%"), F.lit(0)))
+            == F.size(F.regexp_extract_all(t, _re(COMMAND), F.lit(0))))
+        return F.when(t.startswith("{"), comment_ok).otherwise(t.rlike(VALID_TOKEN))
     bad_tokens = F.transform(F.filter(tokens, lambda t: ~valid_token(t)),
                              lambda t: F.concat(F.lit("Unexpected token: "), t))
 
     def valid_command(e: Column) -> Column:
-        clock_ok = e.rlike(CLOCK) & (F.regexp_extract(e, CLOCK, 1).cast("int") < 24)
-        return clock_ok | e.rlike(EVAL) | e.rlike(MATE)
+        return F.when(e.startswith("[%clk"), e.rlike(CLOCK_UNDER_24)).otherwise(e.rlike(SCORE))
 
     bad_commands = F.transform(
         F.filter(entries, lambda e: e.startswith("[%") & ~valid_command(e)),

@@ -15,12 +15,13 @@ from rookery import schemas
 from rookery.operators import games as G
 from rookery.operators import pgn
 from rookery.schemas import read_table
-from rookery.session import run_dir
+from rookery.session import materialize, run_dir, spread
 from rookery.sources import tables as T
 
 
 def raw_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "pgn_games")
+    """Raw games, spread over all cores when the table has fewer splits."""
+    return spread(read_table(spark, tables_dir, "pgn_games"))
 
 
 def parsed_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +29,17 @@ def parsed_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pgn.parse_games(pgn.distinct_games(raw_games(spark, tables_dir)))
 
 
+def parsed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed distinct games, written once and read back.
+
+    Queries that keep only accepted (or rejected) games filter the written
+    ``errors`` column. Filtering the lazy parse instead would let the
+    optimizer push the filter below the parsing projections and parse every
+    game twice.
+    """
+    return materialize(parsed_distinct(spark, tables_dir), "parsed_games")
+
+
 # ------------------------------------------------------------- the ingest job
 
 def ingest(spark: SparkSession, raw: DataFrame, out_dir: str, files_per_bucket: int = 1) -> DataFrame:
@@ -35,7 +47,7 @@ def ingest(spark: SparkSession, raw: DataFrame, out_dir: str, files_per_bucket:
 
     Only ids not yet in the games or rejected outputs are parsed and written,
     so a rerun on the same input adds no rows. The parsed games are
-    checkpointed once (a reliable copy in the shared folder) and feed all four
+    written once (a reliable copy in the shared folder) and feed all four
     outputs. Returns ``name, rows`` per output, counted from what was written.
     """
     games_path, rejected_path = f"{out_dir}/games", f"{out_dir}/rejected"
@@ -49,7 +61,7 @@ def ingest(spark: SparkSession, raw: DataFrame, out_dir: str, files_per_bucket:
         seen.append(spark.read.parquet(rejected_path).select("id"))
     for s in seen:
         new = new.join(s, "id", "left_anti")
-    parsed = pgn.parse_games(new).checkpoint()
+    parsed = materialize(pgn.parse_games(new), "ingest_parsed")
     ok = pgn.accepted(parsed)
     T.write_games_by_day(G.games_table(ok), games_path)
     T.append_bucketed(G.moves_table(ok), moves_table, files_per_bucket=files_per_bucket)
@@ -101,26 +113,26 @@ def validate_games_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_dead_letter_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected games with every error, written to a dead-letter folder and read back."""
     path = f"{run_dir(spark, 'dead_letter')}/rejected"
-    G.dead_letter(parsed_distinct(spark, tables_dir)).write.parquet(path)
+    G.dead_letter(parsed_table(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def game_entries_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.game_entries(pgn.accepted(parsed_distinct(spark, tables_dir)))
+    return G.game_entries(pgn.accepted(parsed_table(spark, tables_dir)))
 
 
 def move_details_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.move_details(pgn.accepted(parsed_distinct(spark, tables_dir)))
+    return G.move_details(pgn.accepted(parsed_table(spark, tables_dir)))
 
 
 def nested_games_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.nested_games(pgn.accepted(parsed_distinct(spark, tables_dir)))
+    return G.nested_games(pgn.accepted(parsed_table(spark, tables_dir)))
 
 
 def games_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted games flattened, written partitioned by day and read back."""
     path = f"{run_dir(spark, 'games_table')}/games"
-    parsed = pgn.accepted(parsed_distinct(spark, tables_dir)).checkpoint()
+    parsed = pgn.accepted(parsed_table(spark, tables_dir))
     T.write_games_by_day(G.games_table(parsed), path)
     return T.read_games_by_day(spark, path)
 
@@ -128,14 +140,14 @@ def games_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def moves_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Move rows written in 24 buckets on game_id and read back."""
     table = T.bucketed_table(spark, f"{run_dir(spark, 'moves_table')}/moves", schemas.MOVES)
-    T.append_bucketed(G.moves_table(pgn.accepted(parsed_distinct(spark, tables_dir))), table)
+    T.append_bucketed(G.moves_table(pgn.accepted(parsed_table(spark, tables_dir))), table)
     return spark.table(table)
 
 
 def evals_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engine-score rows written in 24 buckets on game_id and read back."""
     table = T.bucketed_table(spark, f"{run_dir(spark, 'evals_table')}/evals", schemas.EVALS)
-    T.append_bucketed(G.evals_table(pgn.accepted(parsed_distinct(spark, tables_dir))), table)
+    T.append_bucketed(G.evals_table(pgn.accepted(parsed_table(spark, tables_dir))), table)
     return spark.table(table)
 
 

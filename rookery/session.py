@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "rookery",
@@ -63,3 +63,24 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_name(prefix: str) -> str:
     """A catalog table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet below the shared folder and reads it back.
+
+    Later stages read the written copy, so the work above it runs once and a
+    lost executor costs no recomputation of that lineage.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions ``df`` when it has fewer partitions than the
+    cluster has cores (for example one small file), so CPU-heavy per-row work
+    uses every core; otherwise returns it unchanged."""
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
+    return df
