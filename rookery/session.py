@@ -37,17 +37,21 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their tables and checkpoints below it, so every executor of a
     cluster sees them. When the setting is missing and Spark runs in local
-    mode (as in tests), a fresh folder is made and recorded in the session.
+    mode (as in tests), a fresh folder becomes the context's checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+        return path.rstrip("/")
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+        # Spark core settings cannot change once the session runs, so a
+        # missing setting is replaced by the context's checkpoint folder.
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        path = tempfile.mkdtemp(prefix="rookery-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rookery-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
