@@ -4,6 +4,10 @@ Each ``*_query`` function takes ``(spark, tables_dir)``, where ``tables_dir``
 holds the Parquet tables ``pgn_games``, ``game_rows``, ``move_rows`` and
 ``eval_rows``, and returns a DataFrame. Outputs that must be written go to a
 new folder below the shared folder of the session (``spark.checkpoint.dir``).
+
+Constants ending in ``_SQL`` state what the query beside them returns, as
+DuckDB SQL over the same tables registered as views; the tests compare
+each query with its statement.
 """
 
 from __future__ import annotations
@@ -97,6 +101,13 @@ def chess_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- raw-game queries
 
+GAME_KEYS_SQL = """
+SELECT archive, game_no,
+       to_base64(unhex(substr(sha256(metadata || chr(10) || chr(10) || moves), 1, 24))) AS id
+FROM pgn_games
+"""
+
+
 def game_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content key of every raw game row: ``archive, game_no, id``."""
     return pgn.with_game_key(raw_games(spark, tables_dir)).select("archive", "game_no", "id")

@@ -1,4 +1,9 @@
-"""Archive feed, export listing and ledger queries: ``(spark, tables_dir)``."""
+"""Archive feed, export listing and ledger queries: ``(spark, tables_dir)``.
+
+Constants ending in ``_SQL`` state what the query beside them returns, as
+DuckDB SQL over the same tables registered as views; the tests compare
+each query with its statement.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +19,9 @@ from rookery.sources import tables as T
 DEFAULT_CAPS = {"games": 2, "moves": 2}
 
 
+MANIFEST_HEAD_SQL = "SELECT seq, url FROM archive_feed ORDER BY seq LIMIT 1"
+
+
 def manifest_head_query(spark: SparkSession, d: str, n: int = 1) -> DataFrame:
     return L.manifest_head(read_table(spark, d, "archive_feed"), n)
 
@@ -22,16 +30,38 @@ def archive_paths_query(spark: SparkSession, d: str) -> DataFrame:
     return L.archive_paths(read_table(spark, d, "archive_feed"))
 
 
+PENDING_FILES_SQL = """
+SELECT path, kind FROM export_files WHERE path NOT IN (SELECT path FROM load_ledger)
+"""
+
+
 def pending_files_query(spark: SparkSession, d: str) -> DataFrame:
     return L.pending_files(read_table(spark, d, "export_files"), read_table(spark, d, "load_ledger"))
 
 
+FILE_CAP_SQL = """
+WITH r AS (SELECT path, kind, row_number() OVER (PARTITION BY kind ORDER BY path) AS rn
+           FROM export_files)
+SELECT path, kind FROM r
+WHERE (kind NOT IN ('games', 'moves') OR rn <= 2)
+  AND path NOT IN (SELECT path FROM load_ledger)
+"""
+
+
 def file_cap_query(spark: SparkSession, d: str, games_cap: int | None = 2,
                    moves_cap: int | None = 2) -> DataFrame:
     return L.file_cap(read_table(spark, d, "export_files"), read_table(spark, d, "load_ledger"),
                       {"games": games_cap, "moves": moves_cap})
 
 
+LEDGER_UNION_SQL = """
+SELECT DISTINCT path FROM (
+  SELECT path FROM load_ledger
+  UNION ALL
+  SELECT path FROM export_files WHERE path NOT IN (SELECT path FROM load_ledger))
+"""
+
+
 def ledger_union_query(spark: SparkSession, d: str) -> DataFrame:
     listing, ledger = read_table(spark, d, "export_files"), read_table(spark, d, "load_ledger")
     return L.ledger_union(ledger, L.pending_files(listing, ledger))
@@ -64,6 +94,16 @@ def incremental_load(spark: SparkSession, listing: DataFrame, ledger_path: str,
         files.select("path", F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(ledger_path)
 
 
+INCREMENTAL_LOAD_SQL = """
+WITH f AS (SELECT kind, row_count, path IN (SELECT path FROM load_ledger) AS loaded
+           FROM export_files)
+SELECT kind, count(*) FILTER (WHERE NOT loaded) AS files,
+       coalesce(sum(row_count) FILTER (WHERE NOT loaded), 0) AS rows,
+       count(*) AS ledger
+FROM f GROUP BY kind
+"""
+
+
 def incremental_load_query(spark: SparkSession, d: str) -> DataFrame:
     """Runs the load twice over the listing, starting from the given ledger.
 

@@ -3,6 +3,10 @@
 Documents are the comment rows with null text read as empty; the stand-in
 tokens are the text split on white space (a WordPiece tokenizer is in
 :mod:`rookery.operators.models`).
+
+Constants ending in ``_SQL`` state what the query beside them returns, as
+DuckDB SQL over the same tables registered as views; the tests compare
+each query with its statement.
 """
 
 from __future__ import annotations
@@ -37,6 +41,9 @@ def top_words_query(spark: SparkSession, d: str, k: int = 100) -> DataFrame:
     return X.top_words(X.bag_of_words(tokens(spark, d)), k)
 
 
+CORPUS_SIZE_SQL = "SELECT count(*) AS documents FROM hn_comments"
+
+
 def corpus_size_query(spark: SparkSession, d: str) -> DataFrame:
     return X.corpus_size(docs(spark, d))
 
@@ -108,6 +115,13 @@ def comment_tfidf_job_query(spark: SparkSession, d: str) -> DataFrame:
                              read_table(spark, d, "noun_lexicon"), run_dir(spark, "comment_tfidf"))
 
 
+JSONL_SINK_SQL = """
+SELECT id, text, embeddings FROM comment_vectors
+UNION ALL
+SELECT id, text, embeddings FROM comment_vectors
+"""
+
+
 def jsonl_sink_query(spark: SparkSession, d: str) -> DataFrame:
     """Appends the embedding records twice to a new JSON-lines folder and reads it back."""
     from rookery.session import run_dir
@@ -138,6 +152,11 @@ def comment_clusters_job(spark: SparkSession, jsonl_path: str, report_path: str)
     return cluster_sizes(spark.read.parquet(report_path))
 
 
+TOPIC_RECORDS_SQL = """
+SELECT encode(id) AS key, id, coalesce(text, '') AS text FROM hn_comments
+"""
+
+
 def topic_records_query(spark: SparkSession, d: str) -> DataFrame:
     """Publishes comments as keyed JSON records and reads them back decoded."""
     from rookery.session import run_dir
