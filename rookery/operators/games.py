@@ -3,7 +3,7 @@ dead letters and serving rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.codes import KNOWN_TAGS, NAG_CODES, lookup
@@ -90,9 +90,7 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
     def entry_struct(e):
         kind = pgn.entry_kind(e)
         mf = pgn.move_fields(e, kind)
-        clock = (F.regexp_extract(e, pgn.CLOCK, 1).cast("int") * 3600
-                 + F.regexp_extract(e, pgn.CLOCK, 2).cast("int") * 60
-                 + F.regexp_extract(e, pgn.CLOCK, 3).cast("int"))
+        clock = pgn.clock_seconds(e)
         san = F.when(kind.isin("move", "castle", "drop", "null"), F.struct(
             F.when(kind == "move", F.struct(mf[0].alias("role"), mf[1].alias("file"), mf[2].alias("rank"),
                                             mf[5].alias("capture"),
@@ -128,6 +126,69 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
     )
 
 
+def clocks_by_ply(entries: Column) -> Column:
+    """The clocks of a game with the number of the half-move each follows:
+    ``array<struct<ply, clock>>``, in order.
+
+    Each half-move is written as ``|`` and each clock as its seconds, joined
+    into one text; splitting that text at ``|`` puts in segment k the clocks
+    that follow half-move k. One pass over the entries, however long the game.
+    """
+    def mark(e: Column) -> Column:
+        kind = pgn.entry_kind(e)
+        return F.when(pgn.is_ply(kind), F.lit("|")).when(kind == "clock", pgn.clock_seconds(e).cast("string"))
+
+    segments = F.split(F.concat_ws(" ", F.transform(entries, mark)), r"\|")
+    return F.flatten(F.transform(segments, lambda seg, k: F.transform(
+        F.filter(F.split(F.trim(seg), " "), lambda x: x != ""),
+        lambda x: F.struct(k.alias("ply"), x.cast("int").alias("clock")))))
+
+
+def clock_usage(parsed_accepted: DataFrame) -> DataFrame:
+    """Per accepted game and side, the time spent on moves, from the clocks.
+
+    Each ``[%clk]`` entry belongs to the half-move before it: odd half-moves
+    are white's, even ones black's. Between two consecutive clocks of a side,
+    the time spent on the later move is the earlier clock minus the later one
+    plus the increment of the time control (0 when it has none). A side's
+    first clock has no earlier one, so it times no move.
+
+    The game's entries are walked inside its own row (array functions), so
+    nothing is shuffled and a long game never meets another game's rows.
+
+    Columns: ``id, side, clocks, timed_moves, total_spent, max_spent,
+    avg_spent, final_clock``; one row per game and side with at least one
+    clock.
+    """
+    h = pgn.with_headers(parsed_accepted).select(
+        "id", "entries", F.coalesce("timecontrol_increment", F.lit(0)).alias("inc"))
+    timed = h.select("id", "inc", clocks_by_ply(F.col("entries")).alias("clocks"))
+
+    def own(parity: int) -> Column:
+        return F.transform(F.filter("clocks", lambda c: (c["ply"] > 0) & (c["ply"] % 2 == parity)),
+                           lambda c: c["clock"])
+
+    sides = timed.select("id", "inc", F.inline(F.array(
+        F.struct(F.lit("white").alias("side"), own(1).alias("own")),
+        F.struct(F.lit("black").alias("side"), own(0).alias("own")),
+    ))).filter(F.size("own") > 0)
+    # Each array is computed once per row; later steps only read it.
+    spent = sides.select("id", "side", "own", F.filter(F.transform("own", lambda x, i: F.when(
+        i > 0, F.try_element_at("own", i) - x + F.col("inc"))), lambda x: x.isNotNull()).alias("spent"))
+    totals = spent.select("id", "side", "own", "spent",
+                          F.aggregate("spent", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("total"))
+    n = F.size("spent")
+    return totals.select(
+        "id", "side",
+        F.size("own").alias("clocks"),
+        n.alias("timed_moves"),
+        F.col("total").alias("total_spent"),
+        F.array_max("spent").alias("max_spent"),
+        F.when(n > 0, F.col("total") / n).alias("avg_spent"),
+        F.try_element_at("own", F.lit(-1)).alias("final_clock"),
+    )
+
+
 def dead_letter(parsed: DataFrame) -> DataFrame:
     """Rejected games with their raw text and every error found."""
     return pgn.rejected(parsed).select("id", "metadata", "moves", "errors")

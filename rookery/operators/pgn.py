@@ -274,13 +274,23 @@ def entry_kind(e: Column) -> Column:
     )
 
 
+def clock_seconds(e: Column) -> Column:
+    """Seconds left on the clock of a ``[%clk H:MM:SS]`` entry."""
+    return (F.regexp_extract(e, CLOCK, 1).cast("int") * 3600
+            + F.regexp_extract(e, CLOCK, 2).cast("int") * 60
+            + F.regexp_extract(e, CLOCK, 3).cast("int"))
+
+
+def is_ply(kind: Column) -> Column:
+    """Entries that are a half-move of one side: moves, castles, drops, null moves."""
+    return kind.isin("move", "castle", "drop", "null")
+
+
 def decode_entries(entries: DataFrame) -> DataFrame:
     """Typed entry columns: ``kind, san, nag, clock, eval, mate``."""
     e = F.col("entry")
     kind = entry_kind(e)
-    clock = (F.regexp_extract(e, CLOCK, 1).cast("int") * 3600
-             + F.regexp_extract(e, CLOCK, 2).cast("int") * 60
-             + F.regexp_extract(e, CLOCK, 3).cast("int"))
+    clock = clock_seconds(e)
     return entries.select(
         "*",
         kind.alias("kind"),

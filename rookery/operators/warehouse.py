@@ -110,6 +110,23 @@ def opening_stats(games: DataFrame) -> DataFrame:
     )
 
 
+def opening_result_trends(games: DataFrame) -> DataFrame:
+    """Per opening and month (``yyyy-MM`` of ``day``) over distinct games: the
+    number of games and the shares won by white, won by black and drawn.
+
+    Games are deduplicated on id first; the grouping aggregates partially in
+    every map task, so a popular opening or a busy month is no hotspot.
+    """
+    g = distinct_games(games).select("opening", F.substring("day", 1, 7).alias("month"), "result")
+    n = F.count(F.lit(1))
+    return g.groupBy("opening", "month").agg(
+        n.alias("games"),
+        (F.count_if(F.col("result") == 1) / n).alias("white_share"),
+        (F.count_if(F.col("result") == 0) / n).alias("black_share"),
+        (F.count_if(F.col("result") == 2) / n).alias("draw_share"),
+    )
+
+
 def player_activity(games: DataFrame) -> DataFrame:
     """Per player name over distinct games: games, games as white, wins, mean own Elo.
 

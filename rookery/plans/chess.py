@@ -128,6 +128,11 @@ def game_dead_letter_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def game_clock_usage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time spent on moves per accepted game and side, from its clock comments."""
+    return G.clock_usage(pgn.accepted(parsed_table(spark, tables_dir)))
+
+
 def game_entries_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.game_entries(pgn.accepted(parsed_table(spark, tables_dir)))
 

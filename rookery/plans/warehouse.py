@@ -129,6 +129,20 @@ FROM s GROUP BY player
 """
 
 
+OPENING_RESULT_TRENDS_SQL = """
+SELECT opening, substr(day, 1, 7) AS month, count(*) AS games,
+       CAST(count(*) FILTER (WHERE result = 1) AS DOUBLE) / count(*) AS white_share,
+       CAST(count(*) FILTER (WHERE result = 0) AS DOUBLE) / count(*) AS black_share,
+       CAST(count(*) FILTER (WHERE result = 2) AS DOUBLE) / count(*) AS draw_share
+FROM (SELECT DISTINCT * FROM game_rows) g
+GROUP BY opening, substr(day, 1, 7)
+"""
+
+
+def opening_result_trends_query(spark: SparkSession, d: str) -> DataFrame:
+    return W.opening_result_trends(_games(spark, d))
+
+
 def player_activity_query(spark: SparkSession, d: str) -> DataFrame:
     return W.player_activity(_games(spark, d))
 

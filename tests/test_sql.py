@@ -19,6 +19,7 @@ CASES = {
     "orphan_moves": (warehouse.orphan_moves_query, warehouse.ORPHAN_MOVES_SQL),
     "opening_stats": (warehouse.opening_stats_query, warehouse.OPENING_STATS_SQL),
     "player_activity": (warehouse.player_activity_query, warehouse.PLAYER_ACTIVITY_SQL),
+    "opening_result_trends": (warehouse.opening_result_trends_query, warehouse.OPENING_RESULT_TRENDS_SQL),
     "eval_swings": (warehouse.eval_swings_query, warehouse.EVAL_SWINGS_SQL),
     "eval_move_pairs": (warehouse.eval_move_pairs_query, warehouse.EVAL_MOVE_PAIRS_SQL),
     "serving_games": (warehouse.serving_games_query, warehouse.SERVING_GAMES_SQL),
