@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from rookery.functions.murmur import NUM_BUCKETS, buckets
+from rookery.session import materialize
 
 # Largest lexicon applied as an in-row map lookup; larger ones are joined.
 MAX_LEXICON_MAP = 500_000
@@ -156,6 +157,9 @@ def lemmatize(tokens_df: DataFrame, lexicon: DataFrame) -> DataFrame:
         return tokens_df.withColumn(
             "lemmas", F.transform("tokens", lambda t: F.coalesce(F.try_element_at(table, t), t)))
     keyed = tokens_df.withColumn("_doc", F.monotonically_increasing_id())
+    if not tokens_df.isStreaming:
+        # Written once, so both sides of the join back read the same ids.
+        keyed = materialize(keyed, "lemmatize_docs")
     ex = keyed.select("_doc", F.posexplode("tokens").alias("pos", "t"))
     mapped = ex.join(lex, ex["t"] == lex["form"], "left").select(
         "_doc", "pos", F.coalesce("lemma", "t").alias("lemma"))

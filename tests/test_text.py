@@ -57,6 +57,19 @@ def test_lemmatize_shortest_then_code_point(spark):
     assert r.lemmas == ["car", "Cars", "data", "index", "x"]
 
 
+def test_lemmatize_join_path_matches_map_path(spark, monkeypatch):
+    lex = spark.createDataFrame([("cars", "car"), ("cars", "cars"), ("mice", "mouse")],
+                                "form string, lemma string")
+    docs = spark.createDataFrame([("1", "cars and mice"), ("2", ""), ("2", "cars cars"), ("3", None)],
+                                 "id string, text string")
+    toks = X.with_tokens(X.documents(docs))
+    by_map = sorted((r.id, tuple(r.lemmas)) for r in X.lemmatize(toks, lex).collect())
+    monkeypatch.setattr(X, "MAX_LEXICON_MAP", 0)
+    by_join = sorted((r.id, tuple(r.lemmas)) for r in X.lemmatize(toks, lex).collect())
+    assert by_join == by_map
+    assert ("1", ("car", "and", "mouse")) in by_join
+
+
 def test_wordpiece_fixture():
     vocab = frozenset(["[UNK]", "The", "cat", "##s", "!"])
     words = models.basic_words("The cats purr!")
