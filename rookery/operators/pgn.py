@@ -70,6 +70,18 @@ def tag(tags: Column, name: str) -> Column:
     return F.try_element_at(F.filter(tags, lambda t: t["name"] == name), F.lit(-1))["value"]
 
 
+def tag_values(tags: Column) -> Column:
+    """Struct of the values of every known tag (null when absent), so later
+    projections read each value once instead of searching the tags again."""
+    return F.struct(*[tag(tags, name).alias(name) for name in KNOWN_TAGS])
+
+
+def _values(tags: Column, values: Column | None) -> dict[str, Column]:
+    if values is None:
+        return {name: tag(tags, name) for name in KNOWN_TAGS}
+    return {name: values[name] for name in KNOWN_TAGS}
+
+
 def _digits_int(v: Column) -> Column:
     return F.when(v.rlike(r"^[0-9]+$"), v.try_cast("int"))
 
@@ -96,9 +108,10 @@ def game_time(utc_date: Column, utc_time: Column) -> Column:
         F.lit("yyyy.MM.dd HH:mm:ssXXX")))
 
 
-def header_columns(tags: Column) -> list[Column]:
-    """Typed header columns of a game; anything missing or invalid is null."""
-    t = {name: tag(tags, name) for name in KNOWN_TAGS}
+def header_columns(tags: Column, values: Column | None = None) -> list[Column]:
+    """Typed header columns of a game; anything missing or invalid is null.
+    ``values`` is the game's :func:`tag_values` when already computed."""
+    t = _values(tags, values)
     tc = t["TimeControl"]
     tc_ok = tc.rlike(r"^[0-9]+\+[0-9]+$")
     return [
@@ -125,9 +138,10 @@ def header_columns(tags: Column) -> list[Column]:
     ]
 
 
-def tag_errors(tags: Column) -> Column:
-    """Messages for unknown tags, malformed lines, missing and invalid values."""
-    t = {name: tag(tags, name) for name in KNOWN_TAGS}
+def tag_errors(tags: Column, values: Column | None = None) -> Column:
+    """Messages for unknown tags, malformed lines, missing and invalid values.
+    ``values`` is the game's :func:`tag_values` when already computed."""
+    t = _values(tags, values)
     unknown = F.transform(
         F.filter(tags, lambda x: ~F.array_contains(F.array(*[F.lit(n) for n in KNOWN_TAGS]), x["name"])),
         lambda x: F.concat(F.lit("Unexpected header: "), x["name"], F.lit(" = "), x["value"]))
@@ -229,20 +243,25 @@ def distinct_games(raw: DataFrame) -> DataFrame:
 
 
 def parse_games(games: DataFrame) -> DataFrame:
-    """Adds ``tags``, ``entries`` and ``errors`` to rows with ``metadata`` and ``moves``."""
+    """Adds ``tags``, ``tag_values``, ``entries`` and ``errors`` to rows with
+    ``metadata`` and ``moves``."""
     parsed = games.select(
         "*",
         tag_array(F.col("metadata")).alias("tags"),
         movetext_tokens(F.col("moves")).alias("_tokens"),
-    ).withColumn("entries", movetext_entries(F.col("_tokens")))
+    ).select("*", tag_values(F.col("tags")).alias("tag_values"),
+             movetext_entries(F.col("_tokens")).alias("entries"))
     return parsed.withColumn(
-        "errors", F.concat(tag_errors(F.col("tags")), movetext_errors(F.col("_tokens"), F.col("entries")))
+        "errors", F.concat(tag_errors(F.col("tags"), F.col("tag_values")),
+                           movetext_errors(F.col("_tokens"), F.col("entries")))
     ).drop("_tokens")
 
 
 def with_headers(parsed: DataFrame) -> DataFrame:
-    """Adds the typed header columns computed from ``tags``."""
-    return parsed.select("*", *header_columns(F.col("tags")))
+    """Adds the typed header columns computed from ``tags`` (or from
+    ``tag_values`` when the parse kept them)."""
+    values = F.col("tag_values") if "tag_values" in parsed.columns else None
+    return parsed.select("*", *header_columns(F.col("tags"), values))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
