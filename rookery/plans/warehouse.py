@@ -237,11 +237,12 @@ GAMES_MERGE_SQL = "SELECT DISTINCT * FROM game_rows"
 
 
 def games_merge_query(spark: SparkSession, d: str) -> DataFrame:
-    """Merges the game rows twice into a table keyed by id; its final content."""
-    path = f"{run_dir(spark, 'games_merge')}/games"
+    """Merges the game rows twice into a table keyed by id and bucketed on it;
+    its final content."""
+    table = T.bucketed_table(spark, f"{run_dir(spark, 'games_merge')}/games", schemas.GAMES, key="id")
     for _ in range(2):
-        T.insert_new_keys(spark, _games(spark, d).select(*schemas.GAMES_COLUMNS), path, ["id"])
-    return spark.read.schema(schemas.GAMES).parquet(path)
+        T.merge_new_keys(spark, _games(spark, d).select(*schemas.GAMES_COLUMNS), table, ["id"])
+    return spark.table(table)
 
 
 MOVES_MERGE_SQL = """
@@ -252,15 +253,17 @@ SELECT 'evals', count(*) FROM (SELECT DISTINCT game_id, move_id FROM eval_rows)
 
 
 def moves_merge_query(spark: SparkSession, d: str) -> DataFrame:
-    """Merges moves and evals twice into tables keyed by (game_id, move_id)."""
+    """Merges moves and evals twice into tables keyed and bucketed by
+    (game_id, move_id)."""
     out = run_dir(spark, "moves_merge")
     keys = ["game_id", "move_id"]
+    mt = T.bucketed_table(spark, f"{out}/moves", schemas.MOVES, key=keys)
+    et = T.bucketed_table(spark, f"{out}/evals", schemas.EVALS, key=keys)
     for _ in range(2):
-        T.insert_new_keys(spark, _moves(spark, d).select(*schemas.MOVES_COLUMNS), f"{out}/moves", keys)
-        T.insert_new_keys(spark, _evals(spark, d).select(*schemas.EVALS_COLUMNS), f"{out}/evals", keys)
-    return (spark.read.parquet(f"{out}/moves").agg(F.lit("moves").alias("name"), F.count(F.lit(1)).alias("rows"))
-            .unionByName(spark.read.parquet(f"{out}/evals").agg(F.lit("evals").alias("name"),
-                                                                 F.count(F.lit(1)).alias("rows"))))
+        T.merge_new_keys(spark, _moves(spark, d).select(*schemas.MOVES_COLUMNS), mt, keys)
+        T.merge_new_keys(spark, _evals(spark, d).select(*schemas.EVALS_COLUMNS), et, keys)
+    return (spark.table(mt).agg(F.lit("moves").alias("name"), F.count(F.lit(1)).alias("rows"))
+            .unionByName(spark.table(et).agg(F.lit("evals").alias("name"), F.count(F.lit(1)).alias("rows"))))
 
 
 def csv_export_query(spark: SparkSession, d: str) -> DataFrame:

@@ -17,6 +17,12 @@ MOVES = (
 
 EVALS = "game_id string, move_id int, eval float"
 
+SERVING_GAMES = "id string, opening string, white_player_elo int"
+
+SERVING_MOVES = (
+    "id string, game_id string, from_file int, from_rank int, to_file int, to_rank int"
+)
+
 RAW_GAMES = "archive string, metadata string, moves string"
 
 EMBEDDINGS = "id string, text string, embeddings array<float>"

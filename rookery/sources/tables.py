@@ -50,14 +50,16 @@ def read_games_by_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.GAMES).parquet(path).select(*schemas.GAMES_COLUMNS)
 
 
-def bucketed_table(spark: SparkSession, path: str, ddl: str, key: str = "game_id",
+def bucketed_table(spark: SparkSession, path: str, ddl: str, key: str | list[str] = "game_id",
                    buckets: int = BUCKETS) -> str:
     """Registers (if needed) a Parquet table at ``path`` clustered by ``key``
-    into ``buckets`` buckets and returns its catalog name. The name is
-    derived from the path, so a later session finds the same files."""
+    (one column or several) into ``buckets`` buckets and returns its catalog
+    name. The name is derived from the path, so a later session finds the
+    same files."""
     name = "rookery_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    cols = ", ".join([key] if isinstance(key, str) else key)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
-              f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")
+              f"CLUSTERED BY ({cols}) INTO {buckets} BUCKETS LOCATION '{path}'")
     return name
 
 
@@ -84,3 +86,18 @@ def insert_new_keys(spark: SparkSession, incoming: DataFrame, path: str, keys: l
         stored = spark.read.schema(incoming.schema).parquet(path).select(*keys)
         new = new.join(stored, keys, "left_anti")
     new.write.mode("append").parquet(path)
+
+
+def merge_new_keys(spark: SparkSession, incoming: DataFrame, table: str, keys: list[str]) -> None:
+    """Appends to ``table`` (bucketed on exactly ``keys``) the rows of
+    ``incoming`` whose key is not stored yet, one row per key.
+
+    The stored rows are read already bucketed on the join keys, so the
+    anti-join shuffles only the incoming rows, into the table's buckets; the
+    deduplication after it reuses that partitioning, and each task then
+    writes its own bucket. The table is never reshuffled, however large it
+    grows.
+    """
+    stored = spark.table(table).select(*keys)
+    fresh = incoming.join(stored, keys, "left_anti").dropDuplicates(keys)
+    fresh.write.insertInto(table)

@@ -89,15 +89,21 @@ def fan_out_streams(raw_stream: DataFrame, out_dir: str, checkpoint_root: str,
                f"{checkpoint_root}/evals", trigger),
     ]
 
-    def serving(path: str, keys: list[str], shape):
+    def serving(path: str, ddl: str, shape):
+        # Keyed tables bucketed on id: a batch shuffles only its own rows
+        # to find the ids not stored yet (see ``merge_new_keys``).
+        table = T.bucketed_table(spark, path, ddl, key="id")
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            T.insert_new_keys(spark, shape(batch), path, keys)
+            T.merge_new_keys(spark, shape(batch), table, ["id"])
         return write_batch
 
     queries.append(_start(games.writeStream.foreachBatch(
-        serving(f"{out_dir}/serving_games", ["id"], G.serving_games)), f"{checkpoint_root}/serving_games", trigger))
+        serving(f"{out_dir}/serving_games", schemas.SERVING_GAMES, G.serving_games)),
+        f"{checkpoint_root}/serving_games", trigger))
     queries.append(_start(moves.writeStream.foreachBatch(
-        serving(f"{out_dir}/serving_moves", ["id"], G.serving_moves)), f"{checkpoint_root}/serving_moves", trigger))
+        serving(f"{out_dir}/serving_moves", schemas.SERVING_MOVES, G.serving_moves)),
+        f"{checkpoint_root}/serving_moves", trigger))
     return queries
 
 
