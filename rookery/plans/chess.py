@@ -49,28 +49,34 @@ def parsed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, raw: DataFrame, out_dir: str, files_per_bucket: int = 1) -> DataFrame:
     """Raw games -> games by day, bucketed moves and evals, and dead letters.
 
-    Only ids not yet in the games or rejected outputs are parsed and written,
-    so a rerun on the same input adds no rows. The parsed games are
-    written once (a reliable copy in the shared folder) and feed all four
-    outputs. Returns ``name, rows`` per output, counted from what was written.
+    Ids already ingested are kept in a ledger table bucketed on ``id``;
+    only games whose id is not in it are parsed and written, so a rerun on
+    the same input adds no rows. The anti-join reads the ledger already
+    partitioned and shuffles only this run's distinct games, so the cost of
+    a run follows its input, not the history. The parsed games are written once
+    (a reliable copy in the shared folder) and feed all four outputs.
+
+    The ledger is appended last: a run that fails before that point is
+    redone in full, and the copies this may leave in the outputs are rows
+    equal in their key, which every warehouse query removes.
+    Returns ``name, rows`` per output, counted from what was written.
     """
     games_path, rejected_path = f"{out_dir}/games", f"{out_dir}/rejected"
     moves_table = T.bucketed_table(spark, f"{out_dir}/moves", schemas.MOVES)
     evals_table = T.bucketed_table(spark, f"{out_dir}/evals", schemas.EVALS)
+    ledger_path = f"{out_dir}/ingested_ids"
+    ledger = T.bucketed_table(spark, ledger_path, "id string", key="id")
     new = pgn.distinct_games(raw)
-    seen = []
-    if T.path_exists(spark, games_path):
-        seen.append(T.read_games_by_day(spark, games_path).select("id"))
-    if T.path_exists(spark, rejected_path):
-        seen.append(spark.read.parquet(rejected_path).select("id"))
-    for s in seen:
-        new = new.join(s, "id", "left_anti")
+    if T.list_files(spark, ledger_path):
+        # Skipped on a first load, where it would only reshuffle the games.
+        new = new.join(spark.table(ledger), "id", "left_anti")
     parsed = materialize(pgn.parse_games(new), "ingest_parsed")
     ok = pgn.accepted(parsed)
     T.write_games_by_day(G.games_table(ok), games_path)
     T.append_bucketed(G.moves_table(ok), moves_table, files_per_bucket=files_per_bucket)
     T.append_bucketed(G.evals_table(ok), evals_table, files_per_bucket=files_per_bucket)
     G.dead_letter(parsed).write.mode("append").parquet(rejected_path)
+    T.append_bucketed(parsed.select("id"), ledger, key="id")
     return ingest_counts(spark, out_dir)
 
 

@@ -1,6 +1,6 @@
-"""Exports, headers, nested games and cluster reports on the odd tables, each
-against an exact round trip, a plain-Python reading of the rules, or the
-query it must agree with."""
+"""Exports, headers, nested games, cluster reports and incremental ingest on
+the odd tables, each against an exact round trip, a plain-Python reading of
+the rules, or the query it must agree with."""
 
 import math
 import re
@@ -146,3 +146,18 @@ def test_cluster_report_matches_clusters_and_text(spark):
     for i, (cluster, preview) in report.items():
         assert cluster == clusters[i]
         assert preview == texts[i][:250]
+
+
+# ------------------------------------------------------------------ ingest
+
+def test_ingest_in_two_loads_equals_one(spark):
+    raw = chess.raw_games(spark, data_dir(ODD)).cache()
+    archives = sorted(r.archive for r in raw.select("archive").distinct().collect())
+    first = raw.filter(F.col("archive").isin(archives[: len(archives) // 2]))
+    split = run_dir(spark, "ingest_split")
+    chess.ingest(spark, first, split)
+    chess.ingest(spark, raw, split)
+    again = {r.name: r.rows for r in chess.ingest(spark, raw, split).collect()}
+    whole = {r.name: r.rows for r in chess.ingest(spark, raw, run_dir(spark, "ingest_whole")).collect()}
+    assert again == whole
+    assert whole["games"] + whole["rejected"] == pgn.distinct_games(raw).count()
