@@ -148,15 +148,41 @@ def player_activity(games: DataFrame) -> DataFrame:
     )
 
 
+# Width of the move_id ranges that windows run over. After copies are removed
+# a range holds at most this many rows of one game, so a game with a very
+# large share of the rows is spread over many tasks.
+MOVE_CHUNK = 1024
+
+
 def eval_swings(evals: DataFrame) -> DataFrame:
     """Per game: number of scores, largest change between consecutive scores
-    (by move_id) and the later score's move_id (smallest on ties)."""
-    e = evals.dropDuplicates(["game_id", "move_id"]).select("game_id", "move_id", "eval")
-    w = Window.partitionBy("game_id").orderBy("move_id")
+    (by move_id) and the later score's move_id (smallest on ties).
+
+    Consecutive pairs are found inside fixed move_id ranges of each game
+    (``MOVE_CHUNK``); each range is then summarized by its count, its best
+    swing and its first and last score, and the pairs that cross from one
+    range to the next come from those one-row summaries. No window ever
+    holds more than ``MOVE_CHUNK`` rows of a game, and the per-game results
+    are partial-then-final aggregates.
+    """
+    e = (evals.dropDuplicates(["game_id", "move_id"]).select("game_id", "move_id", "eval")
+         .withColumn("chunk", F.floor(F.col("move_id") / MOVE_CHUNK)))
+    w = Window.partitionBy("game_id", "chunk").orderBy("move_id")
     d = e.withColumn("swing", F.abs(F.col("eval") - F.lag("eval").over(w)).cast("float"))
-    best = F.max(F.when(F.col("swing").isNotNull(),
-                        F.struct(F.col("swing"), (-F.col("move_id")).alias("neg_move_id"))))
-    return d.groupBy("game_id").agg(F.count(F.lit(1)).alias("evals"), best.alias("b")).select(
+    per_chunk = d.groupBy("game_id", "chunk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(F.col("swing").isNotNull(),
+                     F.struct(F.col("swing"), (-F.col("move_id")).alias("neg_move_id")))).alias("inner"),
+        F.min(F.struct("move_id", "eval")).alias("first"),
+        F.max(F.struct("move_id", "eval")).alias("last"),
+    )
+    prev_last = F.lag("last").over(Window.partitionBy("game_id").orderBy("chunk"))
+    edge = F.when(prev_last.isNotNull(), F.struct(
+        F.abs(F.col("first.eval") - prev_last["eval"]).cast("float").alias("swing"),
+        (-F.col("first.move_id")).alias("neg_move_id")))
+    chunks = per_chunk.select("game_id", "n", F.greatest("inner", edge).alias("best"))
+    return chunks.groupBy("game_id").agg(
+        F.sum("n").cast("bigint").alias("evals"), F.max("best").alias("b")).select(
         "game_id", "evals", F.col("b.swing").alias("max_swing"),
         (-F.col("b.neg_move_id")).cast("int").alias("swing_move_id"))
 
@@ -164,21 +190,36 @@ def eval_swings(evals: DataFrame) -> DataFrame:
 def eval_move_pairs(moves: DataFrame, evals: DataFrame) -> DataFrame:
     """Each distinct score with the move row just before it in the same game.
 
-    An as-of join: scores and moves of a game are merged into one ordered
-    stream (one shuffle on game_id) and each score takes the last move seen
-    before it, so no score is compared with every move.
+    An as-of join: scores and moves are merged into one ordered stream per
+    move_id range of a game (``MOVE_CHUNK``), and each score takes the last
+    move seen before it in its range. A score with no earlier move in its
+    range takes the carry-in of the range: the last move of the nearest
+    earlier range. Carry-ins come from one summary row per range, built from
+    the tables with map-side partial aggregates (copies do not change a
+    maximum), so the summary costs a column scan and a small shuffle. No
+    score is compared with every move, and no window holds more than one
+    range of a game.
     """
-    m = distinct_moves(moves).select(
-        "game_id", "move_id", F.lit(None).cast("float").alias("eval"),
-        F.struct("move_id", "to_file", "to_rank", "capture", "is_check", "is_checkmate").alias("mv"))
+    chunk = F.floor(F.col("move_id") / MOVE_CHUNK).alias("chunk")
+    mv = F.struct("move_id", "to_file", "to_rank", "capture", "is_check", "is_checkmate").alias("mv")
+    m = distinct_moves(moves).select("game_id", "move_id", F.lit(None).cast("float").alias("eval"), mv)
     e = evals.dropDuplicates(["game_id", "move_id"]).select(
         "game_id", "move_id", "eval", F.lit(None).cast(m.schema["mv"].dataType).alias("mv"))
-    w = (Window.partitionBy("game_id").orderBy("move_id")
+    u = m.unionByName(e).withColumn("is_eval", F.col("mv").isNull()).withColumn("chunk", chunk)
+    # A score sorts before a move with the same move_id: only strictly earlier moves count.
+    w = (Window.partitionBy("game_id", "chunk").orderBy("move_id", F.desc("is_eval"))
          .rowsBetween(Window.unboundedPreceding, -1))
-    u = m.unionByName(e).withColumn("is_eval", F.col("mv").isNull())
-    prev = F.last("mv", ignorenulls=True).over(w)
-    p = u.withColumn("prev", prev).filter("is_eval")
-    return p.select(
+    p = u.withColumn("prev", F.last("mv", ignorenulls=True).over(w)).filter("is_eval")
+
+    move_ranges = moves.groupBy("game_id", chunk).agg(F.max(mv).alias("last_mv"))
+    score_ranges = evals.select("game_id", chunk).distinct().select(
+        "game_id", "chunk", F.lit(None).cast(m.schema["mv"].dataType).alias("last_mv"))
+    ranges = move_ranges.unionByName(score_ranges).groupBy("game_id", "chunk").agg(
+        F.max("last_mv").alias("last_mv"))
+    earlier = Window.partitionBy("game_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ranges.select("game_id", "chunk", F.last("last_mv", ignorenulls=True).over(earlier).alias("carry"))
+    j = p.join(carry, ["game_id", "chunk"], "left").withColumn("prev", F.coalesce("prev", "carry"))
+    return j.select(
         "game_id", F.col("move_id").alias("eval_move_id"), "eval",
         F.col("prev.move_id").alias("move_id"), F.col("prev.to_file").alias("to_file"),
         F.col("prev.to_rank").alias("to_rank"), F.col("prev.capture").alias("capture"),

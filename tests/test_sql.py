@@ -58,3 +58,16 @@ def test_query_matches_sql(spark, name, sf):
     expected = duck(d).execute(sql).fetchall()
     ok, diff = rows_equal([tuple(r) for r in got.collect()], expected)
     assert ok, diff
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["eval_swings", "eval_move_pairs"])
+def test_small_move_ranges_match_sql(spark, monkeypatch, name, sf):
+    """With ranges of three move ids, nearly every pair crosses a range
+    boundary, so the joining of neighbouring ranges is what is tested."""
+    from rookery.operators import warehouse as W
+    monkeypatch.setattr(W, "MOVE_CHUNK", 3)
+    d = data_dir(sf)
+    query, sql = CASES[name]
+    ok, diff = rows_equal([tuple(r) for r in query(spark, d).collect()], duck(d).execute(sql).fetchall())
+    assert ok, diff
