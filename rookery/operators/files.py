@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.paths import last_segment, url_path
@@ -27,14 +27,20 @@ def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def file_cap(listing: DataFrame, ledger: DataFrame, caps: dict[str, int | None]) -> DataFrame:
     """Files to load this round: per kind, the first ``caps[kind]`` files by
     path (files already loaded count against the cap), minus loaded ones.
-    Kinds without a cap, or with a null cap, are not limited."""
-    rn = F.row_number().over(Window.partitionBy("kind").orderBy("path"))
-    cap = F.lit(None).cast("int")
-    for kind, value in caps.items():
-        if value is not None:
-            cap = F.when(F.col("kind") == kind, F.lit(value)).otherwise(cap)
-    capped = listing.select("path", "kind").withColumn("_rn", rn).withColumn("_cap", cap)
-    kept = capped.filter(F.col("_cap").isNull() | (F.col("_rn") <= F.col("_cap"))).select("path", "kind")
+    Kinds without a cap, or with a null cap, are not limited.
+
+    A capped kind is an ``orderBy(path).limit(cap)``: each partition keeps
+    its first ``cap`` paths and only those are merged, so no task sorts a
+    whole kind. Uncapped kinds pass through a filter.
+    """
+    files = listing.select("path", "kind")
+    capped = {k: v for k, v in caps.items() if v is not None}
+    parts = [files.filter(~F.col("kind").isin(list(capped)) | F.col("kind").isNull())]
+    for kind, cap in capped.items():
+        parts.append(files.filter(F.col("kind") == kind).orderBy("path").limit(cap))
+    kept = parts[0]
+    for part in parts[1:]:
+        kept = kept.unionByName(part)
     return pending_files(kept, ledger)
 
 
