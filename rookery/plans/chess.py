@@ -49,11 +49,12 @@ def parsed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, raw: DataFrame, out_dir: str, files_per_bucket: int = 1) -> DataFrame:
     """Raw games -> games by day, bucketed moves and evals, and dead letters.
 
-    Ids already ingested are kept in a ledger table bucketed on ``id``;
-    only games whose id is not in it are parsed and written, so a rerun on
-    the same input adds no rows. The anti-join reads the ledger already
-    partitioned and shuffles only this run's distinct games, so the cost of
-    a run follows its input, not the history. The parsed games are written once
+    Ids already ingested are kept in a ledger table bucketed on ``id``
+    (``keyed_table``); only games whose id is not in it are parsed and
+    written, so a rerun on the same input adds no rows. The ledger has as
+    many buckets as the deduplication has partitions, so the anti-join
+    shuffles neither side again and the cost of a run follows its input,
+    not the history. The parsed games are written once
     (a reliable copy in the shared folder) and feed all four outputs.
 
     The ledger is appended last: a run that fails before that point is
@@ -64,11 +65,9 @@ def ingest(spark: SparkSession, raw: DataFrame, out_dir: str, files_per_bucket:
     games_path, rejected_path = f"{out_dir}/games", f"{out_dir}/rejected"
     moves_table = T.bucketed_table(spark, f"{out_dir}/moves", schemas.MOVES)
     evals_table = T.bucketed_table(spark, f"{out_dir}/evals", schemas.EVALS)
-    ledger_path = f"{out_dir}/ingested_ids"
-    ledger = T.bucketed_table(spark, ledger_path, "id string", key="id")
+    ledger = T.keyed_table(spark, out_dir, "ingested_ids", "id string", ["id"])
     new = pgn.distinct_games(raw)
-    if T.list_files(spark, ledger_path):
-        # Skipped on a first load, where it would only reshuffle the games.
+    if spark.table(ledger).inputFiles():
         new = new.join(spark.table(ledger), "id", "left_anti")
     parsed = materialize(pgn.parse_games(new), "ingest_parsed")
     ok = pgn.accepted(parsed)
@@ -76,7 +75,7 @@ def ingest(spark: SparkSession, raw: DataFrame, out_dir: str, files_per_bucket:
     T.append_bucketed(G.moves_table(ok), moves_table, files_per_bucket=files_per_bucket)
     T.append_bucketed(G.evals_table(ok), evals_table, files_per_bucket=files_per_bucket)
     G.dead_letter(parsed).write.mode("append").parquet(rejected_path)
-    T.append_bucketed(parsed.select("id"), ledger, key="id")
+    T.append_bucketed(parsed.select("id"), ledger, key="id", buckets=None)
     return ingest_counts(spark, out_dir)
 
 

@@ -239,7 +239,7 @@ GAMES_MERGE_SQL = "SELECT DISTINCT * FROM game_rows"
 def games_merge_query(spark: SparkSession, d: str) -> DataFrame:
     """Merges the game rows twice into a table keyed by id and bucketed on it;
     its final content."""
-    table = T.bucketed_table(spark, f"{run_dir(spark, 'games_merge')}/games", schemas.GAMES, key="id")
+    table = T.keyed_table(spark, run_dir(spark, "games_merge"), "games", schemas.GAMES, ["id"])
     for _ in range(2):
         T.merge_new_keys(spark, _games(spark, d).select(*schemas.GAMES_COLUMNS), table, ["id"])
     return spark.table(table)
@@ -257,8 +257,8 @@ def moves_merge_query(spark: SparkSession, d: str) -> DataFrame:
     (game_id, move_id)."""
     out = run_dir(spark, "moves_merge")
     keys = ["game_id", "move_id"]
-    mt = T.bucketed_table(spark, f"{out}/moves", schemas.MOVES, key=keys)
-    et = T.bucketed_table(spark, f"{out}/evals", schemas.EVALS, key=keys)
+    mt = T.keyed_table(spark, out, "moves", schemas.MOVES, keys)
+    et = T.keyed_table(spark, out, "evals", schemas.EVALS, keys)
     for _ in range(2):
         T.merge_new_keys(spark, _moves(spark, d).select(*schemas.MOVES_COLUMNS), mt, keys)
         T.merge_new_keys(spark, _evals(spark, d).select(*schemas.EVALS_COLUMNS), et, keys)

@@ -63,15 +63,24 @@ def bucketed_table(spark: SparkSession, path: str, ddl: str, key: str | list[str
     return name
 
 
-def append_bucketed(df: DataFrame, table: str, key: str = "game_id", buckets: int = BUCKETS,
-                    files_per_bucket: int = 1) -> None:
-    """Appends rows to a bucketed table.
+def num_buckets(spark: SparkSession, table: str) -> int:
+    """The bucket count recorded in the catalog for ``table``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Num Buckets'").collect()
+    return int(rows[0]["data_type"])
+
+
+def append_bucketed(df: DataFrame, table: str, key: str | list[str] = "game_id",
+                    buckets: int | None = BUCKETS, files_per_bucket: int = 1) -> None:
+    """Appends rows to a bucketed table (``buckets=None`` reads the count
+    from the catalog).
 
     Rows are hash-partitioned on ``key`` into ``buckets * files_per_bucket``
     partitions. Spark's bucket id is the same hash modulo ``buckets``, so
     every task holds exactly one bucket and writes one file.
     """
-    df.repartition(buckets * files_per_bucket, key).write.insertInto(table)
+    n = num_buckets(df.sparkSession, table) if buckets is None else buckets
+    keys = [key] if isinstance(key, str) else key
+    df.repartition(n * files_per_bucket, *keys).write.insertInto(table)
 
 
 def insert_new_keys(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str]) -> None:
@@ -88,6 +97,24 @@ def insert_new_keys(spark: SparkSession, incoming: DataFrame, path: str, keys: l
     new.write.mode("append").parquet(path)
 
 
+def keyed_table(spark: SparkSession, folder: str, name: str, ddl: str, keys: list[str]) -> str:
+    """A catalog table at ``{folder}/{name}_b{n}`` bucketed on ``keys``, for
+    keyed inserts with :func:`merge_new_keys`; returns its name.
+
+    ``n`` is the session's shuffle partition count when the table is first
+    made, and is kept in the folder name so later runs reuse it. With equal
+    counts, the deduplicated incoming rows and the stored buckets are already
+    co-partitioned and neither side of the anti-join is shuffled again.
+    """
+    jvm = spark._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}_b*")) or []
+    counts = sorted(int(st.getPath().getName().rsplit("_b", 1)[1]) for st in found)
+    n = counts[0] if counts else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return bucketed_table(spark, f"{folder.rstrip('/')}/{name}_b{n}", ddl, key=keys, buckets=n)
+
+
 def merge_new_keys(spark: SparkSession, incoming: DataFrame, table: str, keys: list[str]) -> None:
     """Appends to ``table`` (bucketed on exactly ``keys``) the rows of
     ``incoming`` whose key is not stored yet, one row per key.

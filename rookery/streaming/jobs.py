@@ -74,7 +74,8 @@ def ingest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def fan_out_streams(raw_stream: DataFrame, out_dir: str, checkpoint_root: str,
                     trigger: dict | None = None) -> list[StreamingQuery]:
     """One query and checkpoint per output: games (by day), moves, evals and
-    the serving games and moves tables, which insert only new ids."""
+    the serving games and moves tables (``serving_games_b<n>``,
+    ``serving_moves_b<n>``), which insert only new ids."""
     spark = raw_stream.sparkSession
     parsed = pgn.parse_games(distinct_raw_games(raw_stream))
     ok = pgn.accepted(parsed)
@@ -89,20 +90,20 @@ def fan_out_streams(raw_stream: DataFrame, out_dir: str, checkpoint_root: str,
                f"{checkpoint_root}/evals", trigger),
     ]
 
-    def serving(path: str, ddl: str, shape):
+    def serving(name: str, ddl: str, shape):
         # Keyed tables bucketed on id: a batch shuffles only its own rows
         # to find the ids not stored yet (see ``merge_new_keys``).
-        table = T.bucketed_table(spark, path, ddl, key="id")
+        table = T.keyed_table(spark, out_dir, name, ddl, ["id"])
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             T.merge_new_keys(spark, shape(batch), table, ["id"])
         return write_batch
 
     queries.append(_start(games.writeStream.foreachBatch(
-        serving(f"{out_dir}/serving_games", schemas.SERVING_GAMES, G.serving_games)),
+        serving("serving_games", schemas.SERVING_GAMES, G.serving_games)),
         f"{checkpoint_root}/serving_games", trigger))
     queries.append(_start(moves.writeStream.foreachBatch(
-        serving(f"{out_dir}/serving_moves", schemas.SERVING_MOVES, G.serving_moves)),
+        serving("serving_moves", schemas.SERVING_MOVES, G.serving_moves)),
         f"{checkpoint_root}/serving_moves", trigger))
     return queries
 
