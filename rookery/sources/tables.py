@@ -97,6 +97,19 @@ def insert_new_keys(spark: SparkSession, incoming: DataFrame, path: str, keys: l
     new.write.mode("append").parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions of a shuffle as planned: adaptive execution starts from
+    ``initialPartitionNum`` when it is set, otherwise from
+    ``spark.sql.shuffle.partitions``."""
+    conf = spark.conf
+    adaptive = (conf.get("spark.sql.adaptive.enabled", "true") == "true"
+                and conf.get("spark.sql.adaptive.coalescePartitions.enabled", "true") == "true")
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if adaptive and initial:
+        return int(initial)
+    return int(conf.get("spark.sql.shuffle.partitions"))
+
+
 def keyed_table(spark: SparkSession, folder: str, name: str, ddl: str, keys: list[str]) -> str:
     """A catalog table at ``{folder}/{name}_b{n}`` bucketed on ``keys``, for
     keyed inserts with :func:`merge_new_keys`; returns its name.
@@ -111,7 +124,7 @@ def keyed_table(spark: SparkSession, folder: str, name: str, ddl: str, keys: lis
     fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}_b*")) or []
     counts = sorted(int(st.getPath().getName().rsplit("_b", 1)[1]) for st in found)
-    n = counts[0] if counts else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = counts[0] if counts else shuffle_partitions(spark)
     return bucketed_table(spark, f"{folder.rstrip('/')}/{name}_b{n}", ddl, key=keys, buckets=n)
 
 
