@@ -21,8 +21,8 @@ ALPHANUMERIC = (((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BY
 #: Lower-cases A-Z and turns every byte outside ``ALPHANUMERIC`` into a space.
 PLAIN = bytes(b if ALPHANUMERIC[b] else 0x20 for b in bytes(range(256)).lower())
 
-#: Bytes hashed at once; longer texts are cut between words.
-PIECE = 1 << 20
+#: Bytes hashed at once, few enough for a processor's cache; texts are cut between words.
+PIECE = 1 << 16
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -54,15 +54,17 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_piece(data: np.ndarray, letters: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
-    inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = letters[data]
-    edges = np.flatnonzero(np.diff(inside))
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = letters.take(data)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if most:
         ends = np.minimum(ends, starts + most)
     power, inverse = _power_table(max(len(data), PIECE) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * power[:len(data)], out=sums[1:])
+    np.take(_CODES, data, out=sums[1:], mode="wrap")
+    sums[1:] *= power[:len(data)]
+    np.cumsum(sums, out=sums)
     return starts, mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -154,3 +156,32 @@ def runs(texts: list[bytes], most_bytes: int = 4 << 20) -> Iterator[tuple[int, i
 def keep_columns(df: DataFrame, *replaced: str) -> list[str]:
     """Quoted names of the columns of ``df`` that an operator's own columns leave in place."""
     return [f"`{c}`" for c in df.columns if c.lower() not in replaced]
+
+
+class HashIndex:
+    """Places of distinct 64-bit hashes, looked up for whole arrays at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys, np.uint64(0))
+        self.mask = (1 << max(4, int(2 * len(keys)).bit_length())) - 1
+        self.slots = np.full(self.mask + 1, -1, np.int32)
+        left = np.arange(len(keys))
+        at = (keys & np.uint64(self.mask)).astype(np.int64)
+        while len(left):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = left[free]
+            lost = self.slots[at] != left
+            left, at = left[lost], (at[lost] + 1) & self.mask
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the keys, or -1."""
+        at = (hashes & np.uint64(self.mask)).astype(np.int64)
+        found = self.slots[at]
+        left = np.flatnonzero((found >= 0) & (self.keys[found] != hashes))
+        at = at[left]
+        while len(left):
+            at = (at + 1) & self.mask
+            found[left] = self.slots[at]
+            wrong = (found[left] >= 0) & (self.keys[found[left]] != hashes[left])
+            left, at = left[wrong], at[wrong]
+        return found
