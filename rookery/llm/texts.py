@@ -53,7 +53,8 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def _hash_piece(data: np.ndarray, letters: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, letters: np.ndarray,
+                most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = letters.take(data)
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -65,46 +66,60 @@ def _hash_piece(data: np.ndarray, letters: np.ndarray, most: int | None) -> tupl
     np.take(_CODES, data, out=sums[1:], mode="wrap")
     sums[1:] *= power[:len(data)]
     np.cumsum(sums, out=sums)
-    return starts, mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return starts, ends, mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def hash_words(texts: list[bytes], letters: np.ndarray = SPACED,
-               most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of all texts, and each text's first word in them.
-
-    ``texts`` must be lower-cased beforehand where case does not count. The
-    second array has one more entry than there are texts. With ``most``, only
-    a word's first bytes are hashed.
-    """
-    whole = b"\n".join(texts)
+def place_words(whole: bytes, letters: np.ndarray = SPACED,
+                most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, byte after the last, and hash of each word."""
     data = np.frombuffer(whole, np.uint8)
-    places, hashes, at = [], [], 0
+    starts, ends, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
     while at < len(data):
         end = min(at + PIECE, len(data))
         while end < len(data):
-            gaps = np.flatnonzero(~letters[data[at:end]])
+            gaps = np.flatnonzero(~letters[data[max(at, end - PIECE):end]])
             if len(gaps):
-                end = at + int(gaps[-1]) + 1
+                end = max(at, end - PIECE) + int(gaps[-1]) + 1
                 break
             end = min(end + PIECE, len(data))
-        starts, found = _hash_piece(data[at:end], letters, most)
-        places.append(starts + at)
+        first, last, found = _hash_piece(data[at:end], letters, most)
+        starts.append(first + at)
+        ends.append(last + at)
         hashes.append(found)
         at = end
-    begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-    if not places:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), begins)
+    return np.concatenate(starts), np.concatenate(ends), np.concatenate(hashes)
+
+
+def first_words(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
+    """Each text's first word among those placed in the texts joined by line feeds."""
+    return np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]))
+
+
+def hash_words(texts: list[bytes], letters: np.ndarray = SPACED,
+               most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of all texts, and each text's first word in them.
+
+    ``texts`` must be lower-cased beforehand where case does not count. The
+    second array has one more entry than there are texts. With ``most``, only
+    a word's first bytes are hashed.
+    """
+    starts, _, hashes = place_words(b"\n".join(texts), letters, most)
+    return hashes, first_words(texts, starts)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash for each run of ``size`` consecutive word hashes."""
+    """A hash for each run of ``size`` consecutive word hashes, joined from runs of powers of two."""
     count = len(words) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for k in range(size):
-        total = total * np.uint64(_BASE) + words[k:k + count]
+    total, done, run, width = np.zeros(count, np.uint64), 0, words, 1
+    while done < size:
+        if size & width:
+            total = total * np.uint64(pow(_BASE, width, 2**64)) + run[done:done + count]
+            done += width
+        if done < size:
+            run = run[:-width] * np.uint64(pow(_BASE, width, 2**64)) + run[width:]
+            width *= 2
     return mix(total)
 
 
