@@ -60,7 +60,7 @@ class Tokenizer:
     part, which no space precedes, has an entry of its own.
     """
 
-    _UNSAFE = re.compile(r" (?:\s|$)")
+    _UNSAFE = re.compile(r"^ | (?:\s|$)")
     _PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
     _LETTERS = np.arange(256) != 0x20
     _FIRST = np.uint64(0x5851F42D4C957F2D)
