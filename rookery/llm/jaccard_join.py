@@ -110,15 +110,20 @@ def pairs_apart(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.
     """Pairs of nodes that share a list but no component, and may be similar."""
     token, node, root, sizes = (table.column(c).to_numpy() for c in ("token", "node", "root", "n"))
     bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, PARITY)
-    cuts = np.append(np.flatnonzero(np.append(True, token[1:] != token[:-1])), len(token))
-    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        if b - a < 2 or (root[a:b] == root[a]).all():
-            continue
-        for k in range(a + 1, b):
-            found = near(sizes, bits, k, slice(a, k), percent)
-            found = found[root[found] != root[k]]
-            if len(found):
-                yield np.minimum(node[found], node[k]), np.maximum(node[found], node[k])
+    left, step = np.arange(len(token)), 1
+    while True:
+        # Rows of a list lie together, so each is compared with the one ``step`` rows on.
+        left = left[left + step < len(token)]
+        left = left[token[left] == token[left + step]]
+        if not len(left):
+            return
+        a = left[root[left] != root[left + step]]
+        b = a + step
+        apart = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+        fits = ((apart <= most_different(sizes[a], sizes[b], percent))
+                & (percent * np.maximum(sizes[a], sizes[b]) <= 100 * np.minimum(sizes[a], sizes[b])))
+        yield node[a[fits]], node[b[fits]]
+        step += 1
 
 
 def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, percent: int) -> DataFrame:
@@ -145,8 +150,8 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
         return (texts.mapInArrow(read, "key long, node long, shingles binary")
                 .dropDuplicates(["key", "node"]))
 
-    def has_partner(_: int, s: np.ndarray) -> bool:
-        return bool(within(again.value, prefix(s, frequent.value, percent)).any())
+    def is_in(bits):
+        return lambda node, _: bool(within(bits.value, np.array([node]).view(np.uint64))[0])
 
     def smallest(_: int, s: np.ndarray) -> list[int]:
         return [int(mix(s ^ order).min().view(np.int64)) for order in ORDERS]
@@ -161,17 +166,6 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
                      for x in tree_links(names[at:min(b, at + TOGETHER)], sets[at:min(b, at + TOGETHER)], percent)]
             yield link_batch(links)
 
-    first = materialize(
-        sets_of(has_partner, smallest).repartition("key").sortWithinPartitions("key")
-        .mapInArrow(connect, "a long, b long"), "shingle-links")
-    roots = components(first)
-
-    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_buckets(batches, "token"):
-            found = list(pairs_apart(group, percent))
-            a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("prefix")
@@ -183,15 +177,37 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
                 [pa.array(tokens[mine]), *[batch.column(c).take(rows) for c in ("node", "n", "bits", "root")]],
                 ["token", "node", "n", "bits", "root"])
 
-    lists = (nodes.join(roots, "node", "left").select("node", "n", "bits", "prefix", F.coalesce("root", "node").alias("root"))
-             .mapInArrow(repeated, "token long, node long, n long, bits binary, root long")
-             .repartition("token").sortWithinPartitions("token"))
-    pairs = materialize(lists.mapInArrow(part, "a long, b long").distinct(), "shingle-pairs")
+    def lists(rooted: DataFrame) -> DataFrame:
+        """One row for each repeated shingle in a node's prefix, those of a shingle together."""
+        return (rooted.select("node", "n", "bits", "prefix", "root")
+                .mapInArrow(repeated, "token long, node long, n long, bits binary, root long")
+                .repartition("token").sortWithinPartitions("token"))
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_buckets(batches, "token"):
+            found = [np.unique(np.concatenate(x)) for x in pairs_apart(group, percent)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.unique(np.concatenate([*found, np.zeros(0, np.int64)])))], ["hash"])
+
+    def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_buckets(batches, "token"):
+            for a, b in pairs_apart(group, percent):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    # Sets are large, so only those with a possible partner are sent.
+    partnered = context.broadcast(bitmap(
+        lists(nodes.withColumn("root", F.col("node"))).mapInArrow(members, "hash long")))
+    first = materialize(
+        sets_of(is_in(partnered), smallest).repartition("key").sortWithinPartitions("key")
+        .mapInArrow(connect, "a long, b long"), "shingle-links")
+    roots = components(first)
+
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    pairs = materialize(lists(rooted).mapInArrow(apart, "a long, b long").distinct(), "shingle-pairs")
     ends = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash")))
     open_ = context.broadcast(bitmap(ends))
     sets = materialize(
-        sets_of(lambda node, _: bool(within(open_.value, np.array([node]).view(np.uint64))[0]), lambda node, _: [0]),
-        "shingle-sets").drop("key")
+        sets_of(is_in(open_), lambda node, _: [0]), "shingle-sets").drop("key")
 
     @F.pandas_udf("boolean")
     def check(a: pd.Series, b: pd.Series) -> pd.Series:
