@@ -31,7 +31,7 @@ from rookery.session import materialize
 #: Occurrences from which a shingle counts as frequent.
 FREQUENT = 64
 #: 64-bit words of a set's parity bits.
-PARITY = 8
+PARITY = 4
 #: Further orders of the shingles; each value scrambles their hashes anew.
 ORDERS = tuple(np.uint64(x) for x in (0x243F6A8885A308D3, 0x13198A2E03707344))
 #: Sets of one list that are compared at a time in the first step.
@@ -64,7 +64,7 @@ def most_different(n, m, percent: int):
 
 def parity(sets: np.ndarray) -> np.ndarray:
     """For each bit, whether an odd number of shingles falls on it."""
-    bits = np.bincount((mix(sets) >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY) & 1
+    bits = np.bincount((mix(sets) % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
@@ -136,19 +136,20 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
         nodes.select(F.explode("prefix").alias("hash")).groupBy("hash").count().filter("count > 1")))
 
     def sets_of(wanted: Callable[[int, np.ndarray], bool], keys: Callable[[int, np.ndarray], list[int]]) -> DataFrame:
-        """(key, node, shingles) of each distinct wanted set, once for each of its keys."""
+        """(key, node, shingles) of each wanted set and key; copies from other tasks may remain."""
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Copies of a set end here, so each arrives once from a task at most.
+            seen: set[int] = set()
             for _, raw in slices(batches, "text"):
-                rows = {}
+                rows = []
                 for s in shingle_sets(raw, size):
-                    if len(s) and wanted(node := name(s), s):
-                        for key in keys(node, s):
-                            rows[key, node] = s.tobytes()
+                    if len(s) and (node := name(s)) not in seen and wanted(node, s):
+                        seen.add(node)
+                        rows += [(key, node, s.tobytes()) for key in keys(node, s)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in rows], pa.int64()), pa.array([n for _, n in rows], pa.int64()),
-                     pa.array(list(rows.values()), pa.binary())], ["key", "node", "shingles"])
-        return (texts.mapInArrow(read, "key long, node long, shingles binary")
-                .dropDuplicates(["key", "node"]))
+                    [pa.array([r[k] for r in rows], kind) for k, kind in
+                     enumerate((pa.int64(), pa.int64(), pa.binary()))], ["key", "node", "shingles"])
+        return texts.mapInArrow(read, "key long, node long, shingles binary")
 
     def is_in(bits):
         return lambda node, _: bool(within(bits.value, np.array([node]).view(np.uint64))[0])
@@ -157,7 +158,7 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
         return [int(mix(s ^ order).min().view(np.int64)) for order in ORDERS]
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_buckets(batches, "key", 2_000):
+        for group in whole_buckets(distinct_rows(batches), "key", 2_000):
             keys, names = group.column("key").to_numpy(), group.column("node").to_numpy()
             sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
             cuts = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys)).tolist()
@@ -198,16 +199,19 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
     partnered = context.broadcast(bitmap(
         lists(nodes.withColumn("root", F.col("node"))).mapInArrow(members, "hash long")))
     first = materialize(
-        sets_of(is_in(partnered), smallest).repartition("key").sortWithinPartitions("key")
+        sets_of(is_in(partnered), smallest).repartition("key").sortWithinPartitions("key", "node")
         .mapInArrow(connect, "a long, b long"), "shingle-links")
     roots = components(first)
 
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    possible = F.pandas_udf(lambda node: pd.Series(within(partnered.value, node.to_numpy(np.int64).view(np.uint64))),
+                            "boolean")
+    rooted = (nodes.filter(possible("node")).join(roots, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
     pairs = materialize(lists(rooted).mapInArrow(apart, "a long, b long").distinct(), "shingle-pairs")
     ends = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash")))
     open_ = context.broadcast(bitmap(ends))
     sets = materialize(
-        sets_of(is_in(open_), lambda node, _: [0]), "shingle-sets").drop("key")
+        sets_of(is_in(open_), lambda node, _: [0]).drop("key").dropDuplicates(["node"]), "shingle-sets")
 
     @F.pandas_udf("boolean")
     def check(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -220,6 +224,18 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
     return first.unionByName(second)
 
 
+def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drops rows whose key and node are those of the row before."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.column_stack([batch.column("key").to_numpy(), batch.column("node").to_numpy()])
+        new = np.append(last is None or (rows[0] != last).any(), (rows[1:] != rows[:-1]).any(1))
+        last = rows[-1]
+        yield batch.filter(pa.array(new))
+
+
 def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()),
                                        pa.array([b for _, b in links], pa.int64())], ["a", "b"])
