@@ -1,8 +1,8 @@
 """Texts that share most of their word shingles, found by prefix filters.
 
 Under any order of all shingles, two sufficiently similar sets share one of
-their first few. Texts become candidates by such a shingle under an order that
-puts frequent ones last; they must also share one under further, random orders
+their first few, and one more for each further one looked at. Texts become
+candidates by sharing enough under an order that puts frequent ones last; they must also share one under further, random orders
 before their sets are compared. Equal sets are one node from the start.
 
 Links are found in two steps. First, nodes with the same smallest shingle are
@@ -57,6 +57,11 @@ def prefix_size(n, percent: int):
     return n - (percent * n + 99) // 100 + 1
 
 
+def extra(n, percent: int):
+    """Further shingles in a set's prefix. Similar sets then share one more for each."""
+    return prefix_size(n, percent) // 4
+
+
 def most_different(n, m, percent: int):
     """Shingles that two similar sets of ``n`` and ``m`` may hold alone."""
     return n + m - 2 * ((percent * (n + m) + 99 + percent) // (100 + percent))
@@ -107,8 +112,8 @@ def tree_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
 
 
 def pairs_apart(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of nodes that share a list but no component, and may be similar."""
-    token, node, root, sizes = (table.column(c).to_numpy() for c in ("token", "node", "root", "n"))
+    """Pairs of rows whose nodes share a list but no component, and may be similar."""
+    token, root, sizes = (table.column(c).to_numpy() for c in ("token", "root", "n"))
     bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, PARITY)
     left, step = np.arange(len(token)), 1
     while True:
@@ -122,7 +127,7 @@ def pairs_apart(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.
         apart = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
         fits = ((apart <= most_different(sizes[a], sizes[b], percent))
                 & (percent * np.maximum(sizes[a], sizes[b]) <= 100 * np.minimum(sizes[a], sizes[b])))
-        yield node[a[fits]], node[b[fits]]
+        yield a[fits], b[fits]
         step += 1
 
 
@@ -187,17 +192,23 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_buckets(batches, "token"):
             found = [np.unique(np.concatenate(x)) for x in pairs_apart(group, percent)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.unique(np.concatenate([*found, np.zeros(0, np.int64)])))], ["hash"])
+            rows = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]))
+            least = -(-percent * group.column("n").to_numpy()[rows] // 100)  # size of the smallest partner
+            yield pa.RecordBatch.from_arrays([pa.array(group.column("node").to_numpy()[rows]),
+                                              pa.array(1 + extra(least, percent))], ["hash", "needed"])
 
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_buckets(batches, "token"):
+            node, sizes = group.column("node").to_numpy(), group.column("n").to_numpy()
             for a, b in pairs_apart(group, percent):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b])),
+                     pa.array(1 + extra(np.minimum(sizes[a], sizes[b]), percent))], ["a", "b", "needed"])
 
     # Sets are large, so only those with a possible partner are sent.
     partnered = context.broadcast(bitmap(
-        lists(nodes.withColumn("root", F.col("node"))).mapInArrow(members, "hash long")))
+        lists(nodes.withColumn("root", F.col("node"))).mapInArrow(members, "hash long, needed long")
+        .groupBy("hash", "needed").count().filter("count >= needed")))
     first = materialize(
         sets_of(is_in(partnered), smallest).repartition("key").sortWithinPartitions("key", "node")
         .mapInArrow(connect, "a long, b long"), "shingle-links")
@@ -207,7 +218,8 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
                             "boolean")
     rooted = (nodes.filter(possible("node")).join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    pairs = materialize(lists(rooted).mapInArrow(apart, "a long, b long").distinct(), "shingle-pairs")
+    pairs = materialize(lists(rooted).mapInArrow(apart, "a long, b long, needed long")
+                        .groupBy("a", "b", "needed").count().filter("count >= needed").select("a", "b"), "shingle-pairs")
     ends = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash")))
     open_ = context.broadcast(bitmap(ends))
     sets = materialize(
@@ -249,7 +261,7 @@ def name(shingles: np.ndarray) -> int:
 def prefix(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """The set's first shingles: rare ones before frequent ones, each by hash."""
     rank = (shingles >> np.uint64(1)) | (within(frequent, shingles).astype(np.uint64) << np.uint64(63))
-    size = int(prefix_size(len(shingles), percent))
+    size = int(prefix_size(len(shingles), percent) + extra(len(shingles), percent))
     return shingles[np.argpartition(rank, size - 1)[:size]]
 
 
