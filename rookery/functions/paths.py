@@ -10,7 +10,7 @@ def url_path(url: Column) -> Column:
     """Path part of an absolute http(s) URL, leading ``/`` kept, with every
     ``.pgn.zst`` removed. Surrounding white space is ignored; anything that is
     not an absolute http(s) URL gives null."""
-    u = F.trim(url)
+    u = F.regexp_replace(url, r"(?U)^\s+|\s+$", "")
     raw = F.regexp_extract(u, r"^[hH][tT][tT][pP][sS]?://[^/?#\s]+(/[^?#]*)?(?:[?#].*)?$", 1)
     ok = u.rlike(r"^[hH][tT][tT][pP][sS]?://[^/?#\s]+")
     return F.when(ok, F.replace(raw, F.lit(".pgn.zst"), F.lit("")))

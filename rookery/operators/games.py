@@ -201,7 +201,7 @@ def dead_letter_errors(parsed: DataFrame) -> DataFrame:
 
 def unexpected_header_counts(parsed: DataFrame) -> DataFrame:
     """Per unknown tag name, the number of distinct games that carry it."""
-    names = F.array_distinct(F.transform("tags", lambda t: t["name"]))
+    names = F.array_distinct(F.transform(F.filter("tags", lambda t: t["ok"]), lambda t: t["name"]))
     unknown = F.filter(names, lambda n: ~F.array_contains(F.array(*[F.lit(k) for k in KNOWN_TAGS]), n))
     return (parsed.select("id", F.explode(unknown).alias("tag"))
             .groupBy("tag").agg(F.count("*").alias("games")))

@@ -34,7 +34,7 @@ EVAL = r"^\[%eval ([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\]$"
 MATE = r"^\[%eval #([+-]?[0-9]+)\]$"
 PIECE_MOVE = r"^([KQRBN]?)([a-h]?)([1-8]?)(x?)([a-h])([1-8])(?:=([QRBN]))?([+#]?)$"
 DROP = r"^([KQRBNP])@([a-h])([1-8])([+#]?)$"
-TAG_LINE = r'^\[\S+ ".*"\]$'
+TAG_LINE = r'(?s)^\[\S+ ".*"\]\z'
 # Any valid token outside comments: move number, result, parenthesis, move
 # (with optional glyph suffix), numeric glyph $1..$6 or a glyph alone.
 VALID_TOKEN = (rf"^(?:[0-9]+\.+|1-0|0-1|1/2-1/2|\*|[()]|{MOVE_BODY}(?:{GLYPH})?"
@@ -60,7 +60,7 @@ def tag_array(metadata: Column) -> Column:
     lines = F.filter(F.split(metadata, "\n"), lambda l: l != "")
     return F.transform(lines, lambda l: F.struct(
         F.regexp_extract(l, r"^\[([^ ]*)", 1).alias("name"),
-        F.regexp_extract(l, r'^[^"]*"(.*)"', 1).alias("value"),
+        F.regexp_extract(l, r'(?s)^[^"]*"(.*)"', 1).alias("value"),
         l.rlike(TAG_LINE).alias("ok"),
     ))
 
@@ -143,7 +143,7 @@ def tag_errors(tags: Column, values: Column | None = None) -> Column:
     ``values`` is the game's :func:`tag_values` when already computed."""
     t = _values(tags, values)
     unknown = F.transform(
-        F.filter(tags, lambda x: ~F.array_contains(F.array(*[F.lit(n) for n in KNOWN_TAGS]), x["name"])),
+        F.filter(tags, lambda x: x["ok"] & ~F.array_contains(F.array(*[F.lit(n) for n in KNOWN_TAGS]), x["name"])),
         lambda x: F.concat(F.lit("Unexpected header: "), x["name"], F.lit(" = "), x["value"]))
     malformed = F.transform(F.filter(tags, lambda x: ~x["ok"]),
                             lambda x: F.concat(F.lit("Malformed tag line for "), x["name"]))

@@ -34,7 +34,8 @@ def read_pgn_archives(spark: SparkSession, root: str, partitions: int | None = N
     text = F.make_valid_utf8(F.col("value"))
     record = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text))
     base = _strip_scheme(root)
-    path = F.url_decode(F.col("file_path"))
+    # Only %xx is encoded in file paths; a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.substring(path, F.locate(base, path) + len(base) + 1, 1 << 30)
     rel = F.regexp_replace(rel, "^/+", "")
     archive = F.regexp_replace(rel, r"\.pgn(\.zst)?$", "")

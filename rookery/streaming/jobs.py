@@ -57,7 +57,7 @@ def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     cols = [c.strip().split(" ")[0] for c in ddl.split(",")]
     if not T.path_exists(spark, path):
         return spark.createDataFrame([], ddl)
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(ddl).parquet(path).select(*cols)
 
 
 def ingest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
