@@ -9,8 +9,6 @@ is the one side that is broadcast.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +18,6 @@ from pyspark.sql.types import ArrayType, IntegerType
 from rookery.functions.murmur import NUM_BUCKETS, buckets
 from rookery.session import materialize
 
-# Largest lexicon applied as an in-row map lookup; larger ones are joined.
-MAX_LEXICON_MAP = 500_000
-
 
 def documents(comments: DataFrame) -> DataFrame:
     """``id, text`` of every comment row, null text as empty string."""
@@ -144,26 +139,23 @@ def resolved_lexicon(lexicon: DataFrame) -> DataFrame:
 def lemmatize(tokens_df: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Adds ``lemmas``: each token replaced by its lexicon lemma, in order.
 
-    A lexicon of at most ``MAX_LEXICON_MAP`` forms (its size is counted
-    first) becomes one map literal applied inside each row, so documents are
-    never exploded or regrouped and the step stays stateless for streams.
-    Larger lexicons are joined on the exploded tokens instead.
+    The resolved lexicon is written first, so the join sees its true size.
+    """
+    return replace_forms(tokens_df, materialize(resolved_lexicon(lexicon), "lemmatize_lexicon"))
+
+
+def replace_forms(tokens_df: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Adds ``lemmas`` by a lexicon with one lemma per form, whatever its size.
+
+    Adaptive execution broadcasts a small lexicon and splits very frequent
+    tokens in the join with a large one. Documents are written once before,
+    so both sides of the join back read the same row numbers.
     """
-    lex = resolved_lexicon(lexicon)
-    size = lex.count()
-    if size <= MAX_LEXICON_MAP:
-        pairs = {r["form"]: r["lemma"] for r in lex.collect()}
-        table = F.from_json(F.lit(json.dumps(pairs, ensure_ascii=False)), "map<string,string>")
-        return tokens_df.withColumn(
-            "lemmas", F.transform("tokens", lambda t: F.coalesce(F.try_element_at(table, t), t)))
-    keyed = tokens_df.withColumn("_doc", F.monotonically_increasing_id())
-    if not tokens_df.isStreaming:
-        # Written once, so both sides of the join back read the same ids.
-        keyed = materialize(keyed, "lemmatize_docs")
-    ex = keyed.select("_doc", F.posexplode("tokens").alias("pos", "t"))
-    mapped = ex.join(lex, ex["t"] == lex["form"], "left").select(
-        "_doc", "pos", F.coalesce("lemma", "t").alias("lemma"))
-    lists = mapped.groupBy("_doc").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "lemma"))), lambda x: x["lemma"]).alias("lemmas"))
-    return keyed.join(lists, "_doc", "left").withColumn(
-        "lemmas", F.coalesce("lemmas", F.array().cast("array<string>"))).drop("_doc")
+    docs = materialize(tokens_df.withColumn("_doc", F.monotonically_increasing_id()), "lemmatize_docs")
+    placed = docs.select("_doc", F.posexplode("tokens").alias("pos", "form"))
+    lemmas = (placed.join(lexicon, "form", "left")
+              .groupBy("_doc").agg(F.array_sort(F.collect_list(
+                  F.struct("pos", F.coalesce("lemma", "form").alias("lemma")))).alias("placed")))
+    return (docs.join(lemmas, "_doc", "left")
+            .withColumn("lemmas", F.coalesce("placed.lemma", F.array().cast("array<string>")))
+            .drop("_doc", "placed"))

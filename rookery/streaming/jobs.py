@@ -17,6 +17,7 @@ from rookery import schemas
 from rookery.operators import games as G
 from rookery.operators import pgn
 from rookery.operators import text as X
+from rookery.session import materialize
 from rookery.sources import tables as T
 
 
@@ -138,14 +139,21 @@ def distinct_archives_stream(feed_stream: DataFrame, out_path: str, checkpoint:
 
 def text_stages_stream(comments_stream: DataFrame, lexicon: DataFrame, out_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Tokens, lemmas, hashes, sentiment and embeddings of arriving comments,
-    keyed by id. Every stage is a per-row projection, so no state is kept."""
+    """Tokens, lemmas, hashes, sentiment and embeddings of arriving comments.
+
+    Each micro-batch is joined to the lexicon and written to its own
+    ``batch=<id>`` folder with overwrite, so a replayed batch adds nothing.
+    """
     from rookery.operators import models
-    d = X.with_hashes(X.with_tokens(X.documents(comments_stream)))
-    d = X.lemmatize(d, lexicon)
-    d = models.embed(models.sentiment(d))
-    out = d.select("id", "tokens", "lemmas", "hashes", "sentiment", "embeddings")
-    return _start(out.writeStream.format("parquet").option("path", out_path), checkpoint, trigger)
+    resolved = materialize(X.resolved_lexicon(lexicon), "lemmatize_lexicon")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        d = X.replace_forms(X.with_hashes(X.with_tokens(X.documents(batch))), resolved)
+        (models.embed(models.sentiment(d))
+         .select("id", "tokens", "lemmas", "hashes", "sentiment", "embeddings")
+         .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
+
+    return _start(comments_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def _changelog(counts: DataFrame, out_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:

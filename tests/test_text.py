@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rookery.functions.murmur import buckets
 from rookery.operators import models
 from rookery.operators import text as X
+from rookery.streaming import jobs
 
 
 def test_bucket_values():
@@ -57,17 +58,25 @@ def test_lemmatize_shortest_then_code_point(spark):
     assert r.lemmas == ["car", "Cars", "data", "index", "x"]
 
 
-def test_lemmatize_join_path_matches_map_path(spark, monkeypatch):
+def test_lemmatize_repeated_ids_and_empty_texts(spark):
     lex = spark.createDataFrame([("cars", "car"), ("cars", "cars"), ("mice", "mouse")],
                                 "form string, lemma string")
     docs = spark.createDataFrame([("1", "cars and mice"), ("2", ""), ("2", "cars cars"), ("3", None)],
                                  "id string, text string")
-    toks = X.with_tokens(X.documents(docs))
-    by_map = sorted((r.id, tuple(r.lemmas)) for r in X.lemmatize(toks, lex).collect())
-    monkeypatch.setattr(X, "MAX_LEXICON_MAP", 0)
-    by_join = sorted((r.id, tuple(r.lemmas)) for r in X.lemmatize(toks, lex).collect())
-    assert by_join == by_map
-    assert ("1", ("car", "and", "mouse")) in by_join
+    rows = X.lemmatize(X.with_tokens(X.documents(docs)), lex).collect()
+    assert sorted((r.id, tuple(r.lemmas)) for r in rows) == [
+        ("1", ("car", "and", "mouse")), ("2", ()), ("2", ("car", "car")), ("3", ())]
+
+
+def test_lemmatize_with_a_large_lexicon(spark, tmp_path):
+    forms = spark.range(600_000).select(F.concat(F.lit("w"), "id").alias("form"), F.concat(F.lit("l"), "id").alias("lemma"))
+    docs = spark.createDataFrame([("1", "w0 x w599999 w7 w0")], "id string, text string")
+    expected = ["l0", "x", "l599999", "l7", "l0"]
+    assert X.lemmatize(X.with_tokens(docs), forms).first().lemmas == expected
+    docs.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(docs.schema).parquet(str(tmp_path / "in"))
+    jobs.text_stages_stream(stream, forms, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).first().lemmas == expected
 
 
 def test_wordpiece_fixture():
