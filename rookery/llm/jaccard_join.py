@@ -301,7 +301,9 @@ def mark_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", s
     roots = components(find_links(texts, sketches, frequent, size, percent))
     rooted = (sketches.select("id", "text_hash", "node", "n").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    smallest = rooted.filter("root is not null").groupBy("root").agg(F.min("id").alias("smallest"))
+    # Written first, so that the join below can split the rows of a very large component.
+    smallest = materialize(
+        rooted.filter("root is not null").groupBy("root").agg(F.min("id").alias("smallest")), "shingle-components")
     return rooted.join(smallest, "root", "left").select(
         F.col("id").alias(key), "text_hash", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
