@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.texts import keep_columns, plain_words, read_table, runs
+from rookery.llm.texts import Shared, keep_columns, plain_words, read_table, runs
 
 #: Words of a window; a shorter benchmark item is one window.
 WINDOW = 13
@@ -218,7 +218,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
     are replaced. No row leaves its task.
     """
     context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(block) for block in benchmark_blocks(benchmark, item_text, item_key, window)]
+    shared = [Shared(context, block) for block in benchmark_blocks(benchmark, item_text, item_key, window)]
 
     def blocks() -> Iterator[Passages]:
         for block in shared:

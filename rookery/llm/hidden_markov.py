@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.texts import HashIndex, hash_words, in_fold, read_table, slices
+from rookery.llm.texts import HashIndex, Shared, hash_words, in_fold, read_table, slices
 from rookery.session import materialize
 
 #: Latent states.
@@ -254,7 +254,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES) -> Mod
     words = spark.sparkContext.broadcast(vocabulary.words)
     names = [f"s{k}" for k in range(states)]
     for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
+        shared = Shared(spark.sparkContext, model)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             current, index = shared.value, HashIndex(words.value)
@@ -300,7 +300,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     counts = materialize(count_words(texts), "word-counts")
     vocabulary, least = build_vocabulary(counts, texts.count())
     model = train(texts, vocabulary)
-    shared = spark.sparkContext.broadcast((vocabulary.words, vocabulary.base_logs(), vocabulary.counts > 0, model))
+    shared = Shared(spark.sparkContext, (vocabulary.words, vocabulary.base_logs(), vocabulary.counts > 0, model))
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     columns = [c for c in docs.columns if c.lower() not in added]
 

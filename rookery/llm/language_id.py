@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.texts import in_fold, read_table
+from rookery.llm.texts import Shared, in_fold, read_table
 
 #: Bytes that the network reads from one start. The state is new for each segment.
 SEGMENT = 64
@@ -174,7 +174,7 @@ def identify_language(docs: DataFrame, network: ByteNetwork | None, text: str =
     Existing columns of both names are replaced.
     """
     columns = [c for c in docs.columns if c.lower() not in ("language", "language_score")]
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = Shared(docs.sparkSession.sparkContext, network)
 
     @F.pandas_udf("language string, language_score double")
     def identify(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

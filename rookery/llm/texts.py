@@ -7,10 +7,14 @@ non-ASCII character). Only A-Z are ever lower-cased.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,6 +156,24 @@ def in_fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds == 0
 
 
+class Shared:
+    """A broadcast object whose class travels with it.
+
+    A plain broadcast of one fails on executors without this package. Each
+    task unpacks it once.
+    """
+
+    def __init__(self, context: SparkContext, value: Any):
+        self._sent = context.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Any:
+        return pickle.loads(self._sent.value)
+
+    def unpersist(self) -> None:
+        self._sent.unpersist()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.texts import ALPHANUMERIC, hash_words, in_fold, read_table, slices
+from rookery.llm.texts import ALPHANUMERIC, Shared, hash_words, in_fold, read_table, slices
 
 #: Hashed terms. A power of two.
 BUCKETS = 1 << 20
@@ -150,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text: str = "te
     assumes. An existing column of that name is replaced.
     """
     columns = [c for c in docs.columns if c.lower() != "toxicity"]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession.sparkContext, model)
     rows = docs.select(F.struct(*[f"`{c}`" for c in columns]).alias("row"))
 
     @F.pandas_udf("double")
