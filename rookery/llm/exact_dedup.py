@@ -30,7 +30,7 @@ def mark_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataF
     one. Existing columns with the four names are replaced. An empty table
     gives an empty result.
 
-    Ranges are cut on the text's first characters and its SHA-256, which keeps
+    Ranges are cut on the normalised text's first characters and its SHA-256, which keeps
     the sampled splitters small. The largest groups, at most four for each
     shuffle partition, are counted beforehand and spread over all partitions
     by their keys; every other group is small enough for one task.
@@ -40,12 +40,12 @@ def mark_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataF
     added = ["keep_id", "group_size", "kept", "text_sha256"]
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in added]).alias("row"),
                      F.col(key).alias("id"), F.col(text).alias("text"))
-    rows = rows.withColumn("sha", F.sha2(normalised(F.col("text")), 256))
+    rows = rows.withColumns({"sha": F.sha2(normalised(F.col("text")), 256),
+                             "head": F.substring(normalised(F.col("text")), 1, 16)})
     large = (rows.groupBy("sha").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
              .filter(F.col("copies") >= LARGE_GROUP)
              .orderBy(F.desc("copies"), "sha").limit(4 * parts))
     spread = (rows.join(F.broadcast(large), "sha", "left")
-              .withColumn("head", F.substring(normalised(F.substring("text", 1, 64)), 1, 16))
               .withColumn("salt", F.when(F.col("copies").isNotNull(),
                                          F.pmod(F.xxhash64("id"), F.lit(parts))).otherwise(F.lit(-1)))
               .repartitionByRange(parts, "head", "sha", "salt")

@@ -70,6 +70,12 @@ def test_exact_copies(docs, empty, rows):
     assert exact_dedup.mark_copies(empty).count() == 0
 
 
+def test_copies_that_differ_in_a_long_run_of_white_space(spark):
+    texts = [" hello world, this is a text", " " * 60 + "hello world, this is a text", "\n" * 500 + "hello world, this is a text"]
+    got = exact_dedup.mark_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in got} == {(0, 0, 3, True), (1, 0, 3, False), (2, 0, 3, False)}
+
+
 def test_a_large_group_of_copies_keeps_one(spark):
     many = spark.range(2_000).select(F.col("id").alias("doc_id"), F.lit("same text").alias("text"))
     got = exact_dedup.mark_copies(many).groupBy("keep_id", "group_size").agg(F.sum(F.col("kept").cast("int"))).collect()
