@@ -28,10 +28,8 @@ END_ID = 1
 SHARD_BYTES = 8 << 20
 #: Bytes encoded at once.
 CACHED_BYTES = 4 << 20
-#: A query holds a seed's rarest terms, as more common ones find little.
-QUERY_TERMS = 12
-#: Terms of a larger share of a shard's texts are not indexed.
-COMMON = 0.02
+#: Terms in a larger share of a shard's texts have a score for every text instead of a list.
+COMMON = 0.25
 #: BM25's saturation of repeated terms and correction for length.
 K1, B = 1.2, 0.75
 
@@ -144,37 +142,54 @@ class Tokenizer:
 
 
 class Index:
-    """BM25 inverted index over a shard's token ids."""
+    """BM25 inverted index over all of a shard's token ids but ``END_ID``."""
 
     def __init__(self, texts: list[np.ndarray]):
+        self.count = len(texts)
         sizes = np.array([len(t) for t in texts])
         terms = np.concatenate(texts).astype(np.int64)
         of = np.repeat(np.arange(len(texts)), sizes)
-        rare = np.bincount(terms)[terms] <= max(8, COMMON * len(texts))
-        pairs, times = np.unique(terms[rare] * len(texts) + of[rare], return_counts=True)
+        real = terms != END_ID
+        pairs, times = np.unique(terms[real] * len(texts) + of[real], return_counts=True)
         term, self.texts = pairs // len(texts), pairs % len(texts)
-        self.terms, first, self.found_in = np.unique(term, return_index=True, return_counts=True)
-        self.first = np.append(first, len(pairs))
+        _, self.first, self.found_in = np.unique(term, return_index=True, return_counts=True)
         idf = np.log(1 + (len(texts) - self.found_in + 0.5) / (self.found_in + 0.5))
         length = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         self.scores = np.repeat(idf, self.found_in) * times * (K1 + 1) / (times + length[self.texts])
-        # A text's own terms, rarest first, leaving out those that only it holds.
-        shared = np.flatnonzero(np.repeat(self.found_in, self.found_in) > 1)
-        place = np.repeat(np.arange(len(self.terms)), self.found_in)[shared]
-        order = np.lexsort((place, self.found_in[place], self.texts[shared]))
+        place = np.repeat(np.arange(len(self.found_in)), self.found_in)
+        common = self.found_in > COMMON * len(texts)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((int(common.sum()), len(texts)))
+        mine = common[place]
+        self.rows[self.row[place[mine]], self.texts[mine]] = self.scores[mine]
+        # A text's own terms.
+        order = np.argsort(self.texts, kind="stable")
         self.own = place[order]
-        self.own_first = np.searchsorted(self.texts[shared][order], np.arange(len(texts) + 1))
-
-    def neighbours(self, text: int) -> list[int]:
-        """Other texts with the seed's rarest terms, the best first."""
-        at = self.own_first[text]
-        lists = [slice(self.first[t], self.first[t + 1])
-                 for t in self.own[at:min(at + QUERY_TERMS, self.own_first[text + 1])].tolist()]
-        if not lists:
-            return []
-        found, which = np.unique(np.concatenate([self.texts[x] for x in lists]), return_inverse=True)
-        score = np.bincount(which, np.concatenate([self.scores[x] for x in lists]))
-        return found[np.argsort(-score, kind="stable")].tolist()
+        self.own_first = np.searchsorted(self.texts[order], np.arange(len(texts) + 1))
+
+    def score(self, text: int) -> np.ndarray:
+        """Every text's BM25 score for all terms of the seed."""
+        own = self.own[self.own_first[text]:self.own_first[text + 1]]
+        row = self.row[own]
+        listed = own[row < 0]
+        sizes = self.found_in[listed]
+        ends = np.cumsum(sizes)
+        at = np.arange(sizes.sum()) + np.repeat(self.first[listed] - ends + sizes, sizes)
+        total = np.bincount(self.texts[at], self.scores[at], self.count).astype(np.float64)
+        for k in row[row >= 0].tolist():
+            total += self.rows[k]
+        return total
+
+    def neighbours(self, text: int, free: np.ndarray, most: int) -> list[int]:
+        """The best ``most`` of the free texts that share a term with the seed, the best first."""
+        score = self.score(text)
+        found = np.flatnonzero(free & (score > 0))
+        if len(found) > most:
+            score_of = score[found]
+            least = np.partition(score_of, len(found) - most)[len(found) - most]
+            above = found[score_of > least]
+            found = np.concatenate([above, found[score_of == least][:most - len(above)]])
+        return found[np.argsort(-score[found], kind="stable")].tolist()
 
 
 def pack_shard(texts: list[np.ndarray], length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:
@@ -189,6 +204,7 @@ def pack_shard(texts: list[np.ndarray], length: int = LENGTH) -> list[tuple[int,
         start.append(len(t) - len(t) % length)
         left.append(len(t) % length)
     index = Index([t[s:] for t, s in zip(texts, start)])
+    free = np.array(left) > 0
     used = 0
 
     def place(k: int) -> None:
@@ -199,6 +215,7 @@ def pack_shard(texts: list[np.ndarray], length: int = LENGTH) -> list[tuple[int,
             pieces.append((k, start[k], taken, sequence, used))
             start[k] += taken
             left[k] -= taken
+            free[k] = left[k] > 0
             used += taken
         if used == length:
             sequence, used = sequence + 1, 0
@@ -206,7 +223,8 @@ def pack_shard(texts: list[np.ndarray], length: int = LENGTH) -> list[tuple[int,
     for seed in range(len(texts)):
         while left[seed]:
             place(seed)
-        for k in index.neighbours(seed) if used else ():
+        # Each neighbour takes one place at least.
+        for k in index.neighbours(seed, free, length - used) if used else ():
             place(k)
             if not used:
                 break

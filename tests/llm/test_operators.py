@@ -161,6 +161,39 @@ def test_packing_is_an_exact_round_trip(docs, empty, rows):
     assert packing.pack_texts(empty, path).count() == 0
 
 
+def test_neighbours_are_those_of_bm25_over_all_terms():
+    rng = np.random.default_rng(4)
+    family = rng.integers(10, 400, 60)  # near copies, each with a few terms changed
+    texts = [np.where(rng.random(60) < 0.1, rng.integers(10, 400, 60), family) for _ in range(100)]
+    texts += [rng.integers(10, 400, rng.integers(5, 90)) for _ in range(100)]
+    texts = [np.append(t, packing.END_ID).astype("<u4") for t in texts]
+    counts = [Counter(t[:-1].tolist()) for t in texts]
+    found_in = Counter(x for c in counts for x in c)
+    mean = sum(map(len, texts)) / len(texts)
+
+    def bm25(a, b):
+        return sum(np.log(1 + (len(texts) - found_in[x] + 0.5) / (found_in[x] + 0.5)) * counts[b][x] * (packing.K1 + 1)
+                   / (counts[b][x] + packing.K1 * (1 - packing.B + packing.B * len(texts[b]) / mean)) for x in counts[a])
+
+    index, free = packing.Index(texts), np.ones(len(texts), bool)
+    for seed in (0, 50, 150):
+        free[seed] = False
+        expected = {k: bm25(seed, k) for k in np.flatnonzero(free).tolist()}
+        got = index.neighbours(seed, free, 40)
+        assert [expected[k] for k in got] == pytest.approx(sorted(expected.values(), reverse=True)[:40])
+    assert packing.pack_shard(texts[:1]) == [(0, 0, 61, 0, 0)]
+
+
+def test_similar_texts_of_a_large_family_share_sequences():
+    rng = np.random.default_rng(6)
+    families = rng.integers(10, 5_000, (2, 99))
+    texts = [np.append(families[k % 2], packing.END_ID).astype("<u4") for k in range(600)]
+    sequences: dict[int, set[int]] = {}
+    for k, _, _, sequence, _ in packing.pack_shard(texts, 1_000):
+        sequences.setdefault(sequence, set()).add(k % 2)
+    assert sum(len(s) > 1 for s in sequences.values()) <= 1
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     rng = np.random.default_rng(2)
     model = hidden_markov.Model(*(x / x.sum(-1, keepdims=True) for x in (rng.random(3), rng.random((3, 3)), rng.random((3, 5)))))
