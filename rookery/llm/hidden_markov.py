@@ -1,30 +1,31 @@
 """Likelihood of texts under a hidden Markov language model.
 
 Each word is emitted by one of a few latent states that follow one another, so
-the model can tell apart, for example, languages and registers. Baum-Welch
-counts are computed in the partitions and summed; the exact likelihood of a
-text comes from the scaled forward recursion. Words are known by their 64-bit
-hashes.
+the model can tell apart, for example, languages and registers. Every word has
+emission probabilities of its own. They stay in a table keyed by word, and each
+block of texts is joined with those of its words. Baum-Welch counts are computed
+for the blocks and summed; the exact likelihood of a text comes from the scaled
+forward recursion. Words are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.texts import HashIndex, Shared, hash_words, in_fold, read_table, slices
+from rookery.llm.texts import hash_words, in_fold, read_table, slices
 from rookery.session import materialize
 
 #: Latent states.
 STATES = 4
-#: Words with emission probabilities of their own. All rarer words share one
-#: symbol, within which each word has its share of the counts.
-MOST_FREQUENT = 1 << 18
+#: Bytes of text in a block, which is joined with its words' emissions as a whole.
+BLOCK_BYTES = 8 << 20
 #: Baum-Welch rounds over the whole corpus, and those before on a few texts.
 ROUNDS, FIRST_ROUNDS = 2, 15
 #: Texts of the first rounds and bytes of each, which only give the later ones a starting point.
@@ -36,22 +37,8 @@ SMOOTHING = 0.1
 #: Uses of a word that are assumed to follow the states' overall shares.
 PRIOR = 1.0
 
-END, RARE = 0, 1
-
-
-@dataclass
-class Vocabulary:
-    """Counts of the training texts' words, and symbols of the frequent ones."""
-
-    words: np.ndarray   # hashes of the frequent words; their symbols follow END and RARE
-    counts: np.ndarray  # of each symbol
-    tokens: int
-    distinct: int
-    rare_distinct: int
-
-    def base_logs(self) -> np.ndarray:
-        """Each symbol's base-10 logarithm under the smoothed word frequencies."""
-        return np.log10((self.counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1)))
+#: Stands for the end of a text among the words' hashes.
+END = np.uint64(0)
 
 
 @dataclass
@@ -61,46 +48,77 @@ class Model:
     emissions: np.ndarray    # state, symbol
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts in the binary column ``text``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in slices(batches, "text", 16 << 20):
-            words, n = np.unique(hash_words([t.lower() for t in part])[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+@dataclass
+class Totals:
+    """What all words' emission probabilities have in common."""
 
-def build_vocabulary(counts: DataFrame, texts: int) -> tuple[Vocabulary, int]:
-    """The vocabulary, and the least count of a frequent word.
+    start: np.ndarray   # state
+    steps: np.ndarray   # state, next state
+    shares: np.ndarray  # of each state in all places
+    norms: np.ndarray   # sum of a state's weights over all words
+    tokens: int
+    distinct: int
 
-    The least count is the smallest one that leaves ``MOST_FREQUENT`` words at most.
-    """
-    spectrum = sorted(((r["n"], r["words"]) for r in
-                       counts.groupBy("n").agg(F.count("*").alias("words")).collect()), reverse=True)
-    least, frequent = spectrum[0][0] + 1 if spectrum else 1, 0
-    for n, words in spectrum:
-        if frequent + words > MOST_FREQUENT:
-            break
-        least, frequent = n, frequent + words
-    rows = counts.filter(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=False)
-    total, distinct = sum(n * w for n, w in spectrum), sum(w for _, w in spectrum)
-    words = rows["word"].to_numpy(np.int64).view(np.uint64)
-    known = np.concatenate([[texts, total - rows["n"].sum()], rows["n"]]).astype(np.float64)
-    return Vocabulary(words, known, total + texts, distinct + (texts > 0), distinct - len(rows)), least
+    def unseen(self) -> np.ndarray:
+        """Each state's probability of a word that training did not meet."""
+        return self.shares * SMOOTHING / self.norms
 
 
-def encode(texts: list[bytes], index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of all texts, each followed by END; where texts begin; and the words' hashes."""
-    words, first = hash_words([t.lower() for t in texts])
+def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, most frequent first; all texts as places in them, each followed by END; where texts begin."""
+    hashes, first = hash_words([t.lower() for t in texts])
     begins = first + np.arange(len(first))
-    ids = np.full(begins[-1], END, np.int64)
-    real = np.ones(len(ids), bool)
+    every = np.full(begins[-1], END, np.uint64)
+    real = np.ones(len(every), bool)
     real[begins[1:] - 1] = False
-    ids[real] = index.find(words) + 2  # not found, -1, becomes RARE
-    hashes = np.zeros(len(ids), np.uint64)
-    hashes[real] = words
-    return ids, begins, hashes
+    every[real] = hashes
+    words, ids, times = np.unique(every, return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return words[order], rank[ids], begins
+
+
+def write_blocks(texts: DataFrame, name: str) -> DataFrame:
+    """Blocks of encoded texts from the columns ``place`` and ``text`` (binary)."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 33
+        for part, raw in slices(batches, "text", BLOCK_BYTES):
+            words, ids, begins = encode(raw)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([part.column("place").to_numpy().tobytes()]),
+                 pa.array([words.view(np.int64)], pa.list_(pa.int64())), pa.array([ids.astype(np.int32).tobytes()]),
+                 pa.array([begins.astype(np.int64).tobytes()])], ["block", "places", "words", "ids", "begins"])
+            block += 1
+
+    return materialize(texts.mapInArrow(
+        read, "block long, places binary, words array<long>, ids binary, begins binary"), name)
+
+
+def with_emissions(blocks: DataFrame, sums: DataFrame, totals: Totals, schema: str,
+                   work: Callable[[dict, Model, np.ndarray], pa.Table]) -> DataFrame:
+    """Rows that ``work`` makes of each block, the model of its words, and their counts in training."""
+    names = [f"s{k}" for k in range(len(totals.start))]
+    uses = sum((F.col(n) for n in names), F.lit(PRIOR))
+    table = sums.select("word", "n", *[
+        ((F.col(n) + PRIOR * float(share)) / uses * (F.col("n") + SMOOTHING) / float(norm)).cast("float").alias(n)
+        for n, share, norm in zip(names, totals.shares, totals.norms)])
+    found = (blocks.select(F.col("block").alias("within"), F.posexplode("words").alias("at", "word"))
+             .join(table, "word").select("within", "at", "n", *names))
+
+    def one(block: pa.Table, known: pa.Table) -> pa.Table:
+        row = {c: block.column(c)[0] for c in block.column_names}
+        data = {"words": row["words"].values.to_numpy().view(np.uint64)} | {
+            c: np.frombuffer(row[c].as_buffer(), kind) for c, kind in
+            (("places", np.int64), ("ids", np.int32), ("begins", np.int64))}
+        at = known.column("at").to_numpy()
+        emissions = np.repeat(totals.unseen()[:, None], len(data["words"]), 1)
+        emissions[:, at] = [known.column(n).to_numpy() for n in names]
+        counts = np.zeros(len(data["words"]), np.int64)
+        counts[at] = known.column("n").to_numpy()
+        return work(data, Model(totals.start, totals.steps, emissions), counts)
+
+    return blocks.groupBy("block").cogroup(found.groupBy("within")).applyInArrow(one, schema)
 
 
 def _segments(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,75 +228,106 @@ def add_emissions(emitted: np.ndarray, ids: np.ndarray, places: np.ndarray) -> N
         state += np.bincount(ids, mine, len(state))
 
 
+def transitions(starts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and transition probabilities from summed counts."""
+    return (starts + 1) / (starts + 1).sum(), (steps + 1) / (steps + 1).sum(1, keepdims=True)
+
+
 def reestimate(starts: np.ndarray, steps: np.ndarray, emitted: np.ndarray, counts: np.ndarray) -> Model:
     """Parameters from summed counts.
 
     How a word's uses divide among the states is drawn towards the states'
     overall shares, the more so the rarer the word; how frequent the word is
-    comes from the whole corpus.
+    comes from ``counts``.
     """
     shares = (emitted.sum(1) + 1) / (emitted.sum(1) + 1).sum()
     divided = (emitted + PRIOR * shares[:, None]) / (emitted.sum(0) + PRIOR)
     emissions = divided * (counts + SMOOTHING)
-    return Model((starts + 1) / (starts + 1).sum(), (steps + 1) / (steps + 1).sum(1, keepdims=True),
-                 emissions / emissions.sum(1, keepdims=True))
+    return Model(*transitions(starts, steps), emissions / emissions.sum(1, keepdims=True))
 
 
-def first_model(texts: list[bytes], vocabulary: Vocabulary, states: int, seed: int = 9) -> Model:
-    """A starting point: random emissions improved on a few texts."""
+def summed(sums: DataFrame, starts: np.ndarray, steps: np.ndarray) -> Totals:
+    """The same parameters as ``reestimate``, for counts in a table (word, n, s0, s1, ...)."""
+    names = [f"s{k}" for k in range(len(starts))]
+    weight = (F.col("n") + SMOOTHING) / sum((F.col(n) for n in names), F.lit(PRIOR))
+    row = sums.agg(F.sum("n"), F.count("*"), F.sum(weight), *[F.sum(n) for n in names],
+                   *[F.sum(weight * F.col(n)) for n in names]).first()
+    tokens, distinct, weights, *rest = (x or 0 for x in row)
+    emitted, own = np.array(rest, np.float64).reshape(2, -1)
+    shares = (emitted + 1) / (emitted + 1).sum()
+    # One unseen word has its place beside the known ones.
+    return Totals(*transitions(starts, steps), shares, own + shares * (PRIOR * weights + SMOOTHING), tokens, distinct)
+
+
+def first_counts(texts: list[bytes], states: int,
+                 seed: int = 9) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A starting point: words, starts, transitions and emission counts, from random ones improved on a few texts."""
     rng = np.random.default_rng(seed)
-    emissions = (vocabulary.counts + SMOOTHING) * rng.uniform(0.5, 1.5, (states, len(vocabulary.counts)))
+    words, ids, begins = encode(texts)
+    counts = np.bincount(ids, minlength=len(words))
+    emissions = (counts + SMOOTHING) * rng.uniform(0.5, 1.5, (states, len(words)))
     steps = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     model = Model(np.full(states, 1 / states), steps, emissions / emissions.sum(1, keepdims=True))
-    if texts:
-        ids, begins, _ = encode(texts, HashIndex(vocabulary.words))
-        for _ in range(FIRST_ROUNDS):
-            starts, moves, places = expected_counts(model, ids, begins)
-            emitted = np.zeros(emissions.shape)
-            add_emissions(emitted, ids, places)
-            model = reestimate(starts, moves, emitted, vocabulary.counts)
-    return model
+    for _ in range(FIRST_ROUNDS):
+        starts, moves, places = expected_counts(model, ids, begins)
+        emitted = np.zeros(emissions.shape)
+        add_emissions(emitted, ids, places)
+        model = reestimate(starts, moves, emitted, counts)
+    return words, starts, moves, emitted
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES) -> Model:
+def train(texts: DataFrame, states: int = STATES) -> tuple[DataFrame, Totals]:
     """Baum-Welch over all texts in the binary column ``text``.
 
-    Each round reads every text once. Only sums for each state and frequent
-    word reach the driver.
+    Each round reads every text once. The result is a table (word, n, s0, s1,
+    ...) of every word's uses, in all and in each state, and what the words
+    have in common. Only sums over all words reach the driver.
     """
     spark = texts.sparkSession
+    names = [f"s{k}" for k in range(states)]
     few = [bytes(r["text"]) for r in
            texts.select(F.substring("text", 1, FIRST_BYTES).alias("text"), F.xxhash64("text").alias("draw"))
            .orderBy("draw").limit(FIRST_TEXTS).collect()]
-    model = first_model(few, vocabulary, states)
-    words = spark.sparkContext.broadcast(vocabulary.words)
-    names = [f"s{k}" for k in range(states)]
+    blocks = write_blocks(texts.select(F.lit(0).cast("long").alias("place"), "text"), "training-texts")
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, ids in zip(batch.column("words"), batch.column("ids")):
+                times = np.bincount(np.frombuffer(ids.as_buffer(), np.int32), minlength=len(words))
+                yield pa.RecordBatch.from_arrays([words.values, pa.array(times)], ["word", "n"])
+
+    counts = (blocks.select("words", "ids").mapInArrow(count_words, "word long, n long")
+              .groupBy("word").agg(F.sum("n").alias("n")))
+    words, starts, steps, emitted = first_counts(few, states)
+    begun = spark.createDataFrame(pa.table([pa.array(words.view(np.int64)), *map(pa.array, emitted)], ["word", *names]))
+    sums = materialize(counts.join(begun, "word", "left").select(
+        "word", "n", *[F.coalesce(n, F.lit(0.0)).alias(n) for n in names]), "word-states")
+    totals = summed(sums, starts, steps)
+
+    def count(block: dict, model: Model, _: np.ndarray) -> pa.Table:
+        starts, steps, places = expected_counts(model, block["ids"], block["begins"])
+        emitted = np.zeros(model.emissions.shape)
+        add_emissions(emitted, block["ids"], places)
+        # Starts and transitions travel as words of another kind.
+        moves = np.column_stack([starts, steps.T])
+        more = moves.shape[1]
+        return pa.table(
+            [pa.array(np.repeat([1, 0], [more, len(block["words"])]).astype(np.int32)),
+             pa.array(np.concatenate([np.arange(more), block["words"].view(np.int64)])),
+             pa.array(np.concatenate([np.zeros(more, np.int64), np.bincount(block["ids"], minlength=len(block["words"]))])),
+             *[pa.array(np.concatenate([m, e]).astype(np.float32)) for m, e in zip(moves, emitted)]],
+            ["kind", "word", "n", *names])
+
+    schema = "kind int, word long, n long, " + ", ".join(f"{n} float" for n in names)
     for _ in range(ROUNDS):
-        shared = Shared(spark.sparkContext, model)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current, index = shared.value, HashIndex(words.value)
-            emitted = np.zeros(current.emissions.shape)
-            moves = np.zeros((states, states + 1))
-            for _, part in slices(batches, "text"):
-                ids, begins, _ = encode(part, index)
-                starts, steps, places = expected_counts(current, ids, begins)
-                add_emissions(emitted, ids, places)
-                moves += np.column_stack([starts, steps.T])
-            seen = np.flatnonzero(emitted.any(0))
-            # Starts and transitions travel as symbols below zero.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.arange(-states - 1, 0), seen]).astype(np.int32))]
-                + [pa.array(np.concatenate([m, e[seen]]).astype(np.float32)) for m, e in zip(moves, emitted)],
-                ["symbol", *names])
-
-        sums = (texts.mapInArrow(count, "symbol int, " + ", ".join(f"{n} float" for n in names))
-                .groupBy("symbol").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
-        table = np.zeros((states, states + 1 + len(vocabulary.counts)))
-        table[:, sums["symbol"].to_numpy() + states + 1] = sums[names].to_numpy().T
-        model = reestimate(table[:, 0], table[:, 1:states + 1].T, table[:, states + 1:], vocabulary.counts)
-        shared.unpersist()
-    return model
+        found = with_emissions(blocks, sums, totals, schema, count)
+        found = materialize(found.groupBy("kind", "word").agg(*[F.sum(c).alias(c) for c in ("n", *names)]), "word-states")
+        moves = np.zeros((states + 1, states))
+        for r in found.filter("kind = 1").collect():
+            moves[r["word"]] = [r[n] for n in names]
+        sums = found.filter("kind = 0").drop("kind")
+        totals = summed(sums, moves[0], moves[1:].T)
+    return sums, totals
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -290,55 +339,31 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     (the hidden Markov model), both as base-10 logarithms. A missing text is
     empty and has only its end. Without training texts every token is unknown.
     Existing columns of these names are replaced.
-
-    Frequent words' counts are shared with all tasks. Rarer words, which by
-    their small counts cannot crowd one task, are joined with theirs.
     """
-    spark = docs.sparkSession
-    binary = F.encode(F.coalesce(F.col(text), F.lit("")), "utf-8").alias("text")
-    texts = training.select(binary)
-    counts = materialize(count_words(texts), "word-counts")
-    vocabulary, least = build_vocabulary(counts, texts.count())
-    model = train(texts, vocabulary)
-    shared = Shared(spark.sparkContext, (vocabulary.words, vocabulary.base_logs(), vocabulary.counts > 0, model))
+    def binary(column: str):
+        return F.encode(F.coalesce(F.col(column), F.lit("")), "utf-8").alias("text")
+
+    sums, totals = train(training.select(binary(f"`{text}`")))
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    columns = [c for c in docs.columns if c.lower() not in added]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, base, present, current = shared.value
-        index = HashIndex(frequent)
-        for part, raw in slices(batches, "text"):
-            ids, begins, words = encode(raw, index)
-            of = np.repeat(np.arange(len(raw)), np.diff(begins))
-            common = ids != RARE
-            ends = np.concatenate([[0], np.cumsum(np.bincount(of, ~common, len(raw)))]).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(words[~common].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("row"), part.column("place"), pa.array(np.diff(begins)),
-                 pa.array(np.bincount(of, common & present[ids], len(raw)).astype(np.int64)),
-                 pa.array(np.bincount(of, np.where(common, base[ids], 0), len(raw))),
-                 pa.array(log10_likelihoods(current, ids, begins)), rare],
-                ["row", "place", "n_tokens", "known", "base", "chain", "rare"])
-
-    rows = docs.select(F.struct(*[f"`{c}`" for c in columns]).alias("row"),
-                       F.monotonically_increasing_id().alias("place"), binary)
-    schema = (f"row {rows.schema['row'].dataType.simpleString()}, place long, n_tokens long, known long, "
-              "base double, chain double, rare array<long>")
-    scored = materialize(rows.mapInArrow(score, schema), "scored-texts")
-    rare_tokens = float(vocabulary.counts[RARE])
-    n = F.coalesce("n", F.lit(0))
-    rare = (scored.select("place", F.explode("rare").alias("word"))
-            .join(counts.filter(F.col("n") < least), "word", "left")
-            .groupBy("place").agg(
-                F.count("n").alias("more_known"),
-                F.sum(F.log10((n + SMOOTHING) / (vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1)))).alias("more_base"),
-                F.sum(F.log10((n + SMOOTHING) / (rare_tokens + SMOOTHING * (vocabulary.rare_distinct + 1)))).alias("more_chain")))
-    zero = F.lit(0)
-    return scored.drop("rare").join(rare, "place", "left").select(
-        "row.*", "n_tokens", (F.col("known") + F.coalesce("more_known", zero)).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("chain") + F.coalesce("more_chain", zero)).alias("score"))
+    # Written with their numbers, by which the scores find their rows again.
+    rows = materialize(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"),
+                                   F.monotonically_increasing_id().alias("place")), "numbered-texts")
+    blocks = write_blocks(rows.select("place", binary(f"row.`{text}`")), "encoded-texts")
+
+    def score(block: dict, model: Model, counts: np.ndarray) -> pa.Table:
+        ids, begins = block["ids"], block["begins"]
+        base = np.log10((counts + SMOOTHING) / (totals.tokens + SMOOTHING * (totals.distinct + 1)))
+        return pa.table(
+            [pa.array(block["places"]), pa.array(np.diff(begins)),
+             pa.array(np.add.reduceat((counts > 0)[ids].astype(np.int64), begins[:-1])),
+             pa.array(np.add.reduceat(base[ids], begins[:-1])), pa.array(log10_likelihoods(model, ids, begins))],
+            ["place", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = with_emissions(
+        blocks, sums, totals, "place long, n_tokens long, n_known long, base_score double, score double", score)
+    return rows.join(scored, "place").select(
+        *[F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in added], "n_tokens", "n_known",
+        F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def likelihood_query(spark: SparkSession, sf_dir: str) -> DataFrame:

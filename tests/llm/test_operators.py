@@ -211,6 +211,22 @@ def test_likelihoods_cover_odd_rows(docs, empty, rows):
     assert hidden_markov.score_texts(docs, empty).filter("n_known > 0").count() == 0
 
 
+def test_every_word_has_its_own_states(spark):
+    # Invented texts of two kinds that share no word; most words occur a few times only.
+    rng = random.Random(8)
+    texts = [" ".join(f"{'ab'[k % 2]}{rng.randrange(400_000)}" for _ in range(700)) for k in range(1_000)]
+    docs = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(3)
+    sums, totals = hidden_markov.train(docs)
+    counts = Counter(w for t in texts for w in t.split())
+    assert (totals.tokens, totals.distinct) == (701_000, len(counts) + 1) and len(counts) > 400_000
+    rows = sums.toPandas()
+    uses = rows[["s0", "s1", "s2", "s3"]].to_numpy()
+    assert sorted(rows["n"]) == sorted([*counts.values(), len(texts)]) and np.allclose(uses.sum(1), rows["n"], rtol=1e-4)
+    emissions = (uses + hidden_markov.PRIOR * totals.shares) / (uses.sum(1, keepdims=True) + hidden_markov.PRIOR)
+    emissions *= (rows[["n"]].to_numpy() + hidden_markov.SMOOTHING) / totals.norms
+    assert np.allclose(emissions.sum(0) + totals.unseen(), 1)
+
+
 def test_language_and_toxicity_learn_from_few_rows(spark, empty):
     # Invented texts: each language has its own syllables, and toxic ones hold the word "scoundrel".
     rng = random.Random(5)
