@@ -10,6 +10,10 @@ compared with their sets at hand, which joins most similar ones. Then the
 prefixes find every pair that is still apart. So a family of many similar texts
 gives a tree of links and not all its pairs, and no link between components
 is lost.
+
+Both steps cut long lists into blocks for different tasks. The first does so
+twice, each time at random, so that blocks of one family overlap and join. The
+second compares each two blocks that may hold nodes of different components.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ FREQUENT = 64
 PARITY = 4
 #: Further orders of the shingles; each value scrambles their hashes anew.
 ORDERS = tuple(np.uint64(x) for x in (0x243F6A8885A308D3, 0x13198A2E03707344))
-#: Sets of one list that are compared at a time in the first step.
+#: Nodes of one list that a task compares at a time; longer lists are cut into blocks of about this size.
 TOGETHER = 4096
 
 
@@ -113,7 +117,7 @@ def tree_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
 
 def pairs_apart(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows whose nodes share a list but no component, and may be similar."""
-    token, root, sizes = (table.column(c).to_numpy() for c in ("token", "root", "n"))
+    token, root, sizes, side = (table.column(c).to_numpy() for c in ("token", "root", "n", "side"))
     bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, PARITY)
     left, step = np.arange(len(token)), 1
     while True:
@@ -122,7 +126,7 @@ def pairs_apart(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.
         left = left[token[left] == token[left + step]]
         if not len(left):
             return
-        a = left[root[left] != root[left + step]]
+        a = left[(root[left] != root[left + step]) & ((side[left] == 0) | (side[left] != side[left + step]))]
         b = a + step
         apart = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
         fits = ((apart <= most_different(sizes[a], sizes[b], percent))
@@ -131,14 +135,52 @@ def pairs_apart(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.
         step += 1
 
 
+def main_roots(lists: DataFrame) -> DataFrame:
+    """(token, main, homes, guests): each list's largest component, and the blocks for its nodes and for all others."""
+    return (lists.groupBy("token", "root").count().groupBy("token")
+            .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("most"), F.sum("count").alias("all"))
+            .select("token", "main", F.ceil(F.col("most") / TOGETHER).alias("homes"),
+                    F.ceil((F.col("all") - F.col("most")) / TOGETHER).alias("guests")))
+
+
+def cut_lists(lists: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Replaces the lists in ``cuts`` by shorter ones, in which each two nodes of different components meet once.
+
+    Nodes of the largest component, which need no comparing with each other,
+    meet each block of the others; and the others' blocks meet each other.
+    Nodes with the same ``side`` are not compared, unless it is 0.
+    """
+    def cell(kind: int, x, y, side):
+        return F.struct(F.xxhash64("token", F.lit(kind), x, y).alias("token"), side.cast("int").alias("side"))
+
+    def blocks(count: str):
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    home, guest = (F.pmod(F.xxhash64("node"), F.col(c)) for c in ("homes", "guests"))
+    cells = (F.when(F.col("main").isNull(), F.array(F.struct("token", F.lit(0).alias("side"))))
+             .when(F.col("root") == F.col("main"), F.transform(blocks("guests"), lambda y: cell(0, home, y, F.lit(1))))
+             .otherwise(F.concat(
+                 F.transform(blocks("homes"), lambda x: cell(0, x, guest, F.lit(2))),
+                 F.transform(blocks("guests"), lambda y: cell(
+                     1, F.least(guest, y), F.greatest(guest, y), F.when(guest == y, 0).when(guest < y, 1).otherwise(2))))))
+    return (lists.join(F.broadcast(cuts), "token", "left").filter("main is null or guests > 0")
+            .select(F.explode(cells).alias("cell"), "node", "n", "bits", "root")
+            .select("cell.token", "node", "n", "bits", "root", "cell.side"))
+
+
 def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes whose components are those of all similar pairs."""
     context = texts.sparkSession.sparkContext
     nodes = sketches.filter("n > 0").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
+        F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"),
+        F.first("least").alias("least"))
     nodes = materialize(nodes, "shingle-nodes")
-    again = context.broadcast(bitmap(
-        nodes.select(F.explode("prefix").alias("hash")).groupBy("hash").count().filter("count > 1")))
+    shared = materialize(
+        nodes.select(F.explode("prefix").alias("hash")).groupBy("hash").count().filter("count > 1"), "shingle-lists")
+    again = context.broadcast(bitmap(shared))
+    long = context.broadcast(np.sort([r["hash"] for r in shared.filter(F.col("count") > TOGETHER).collect()]).astype(np.int64))
+    blocks = context.broadcast({r["key"]: -(-r["count"] // TOGETHER) for r in nodes.select(
+        F.explode("least").alias("key")).groupBy("key").count().filter(F.col("count") > TOGETHER).collect()})
 
     def sets_of(wanted: Callable[[int, np.ndarray], bool], keys: Callable[[int, np.ndarray], list[int]]) -> DataFrame:
         """(key, node, shingles) of each wanted set and key; copies from other tasks may remain."""
@@ -159,8 +201,15 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
     def is_in(bits):
         return lambda node, _: bool(within(bits.value, np.array([node]).view(np.uint64))[0])
 
-    def smallest(_: int, s: np.ndarray) -> list[int]:
-        return [int(mix(s ^ order).min().view(np.int64)) for order in ORDERS]
+    def block_keys(node: int, s: np.ndarray) -> list[int]:
+        """The set's smallest shingles; where too many sets share one, with a block drawn anew for each order."""
+        keys = []
+        for key, order in zip(least_shingles(s), ORDERS):
+            if key in blocks.value:
+                drawn = int(mix(np.array([node]).view(np.uint64) ^ order)[0]) % blocks.value[key]
+                key = int(mix(np.array([key]).view(np.uint64) + np.uint64(drawn)).view(np.int64)[0])
+            keys.append(key)
+        return keys
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_buckets(distinct_rows(batches), "key", 2_000):
@@ -172,6 +221,9 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
                      for x in tree_links(names[at:min(b, at + TOGETHER)], sets[at:min(b, at + TOGETHER)], percent)]
             yield link_batch(links)
 
+    def is_long(tokens: np.ndarray) -> np.ndarray:
+        return np.isin(tokens, long.value)
+
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("prefix")
@@ -184,19 +236,35 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
                 ["token", "node", "n", "bits", "root"])
 
     def lists(rooted: DataFrame) -> DataFrame:
-        """One row for each repeated shingle in a node's prefix, those of a shingle together."""
+        """One row for each repeated shingle in a node's prefix."""
         return (rooted.select("node", "n", "bits", "prefix", "root")
-                .mapInArrow(repeated, "token long, node long, n long, bits binary, root long")
-                .repartition("token").sortWithinPartitions("token"))
+                .mapInArrow(repeated, "token long, node long, n long, bits binary, root long"))
+
+    def together(listed: DataFrame) -> DataFrame:
+        return listed.repartition("token").sortWithinPartitions("token")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Takes long lists apart, as each of their nodes counts as one with a possible partner."""
+        for batch in batches:
+            token, node = batch.column("token").to_numpy(), batch.column("node").to_numpy()
+            alone = is_long(token)
+            token = np.where(alone, mix(token.view(np.uint64) ^ mix(node.view(np.uint64))).view(np.int64), token)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(token), *[batch.column(c) for c in ("node", "n", "bits", "root")], pa.array(alone.astype(np.int32))],
+                ["token", "node", "n", "bits", "root", "side"])
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_buckets(batches, "token"):
             found = [np.unique(np.concatenate(x)) for x in pairs_apart(group, percent)]
-            rows = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]))
+            rows = np.unique(np.concatenate([*found, np.flatnonzero(group.column("side").to_numpy())]))
             least = -(-percent * group.column("n").to_numpy()[rows] // 100)  # size of the smallest partner
             yield pa.RecordBatch.from_arrays([pa.array(group.column("node").to_numpy()[rows]),
                                               pa.array(1 + extra(least, percent))], ["hash", "needed"])
 
+    def long_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["token", "root"]).filter(pa.array(is_long(batch.column("token").to_numpy())))
+
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_buckets(batches, "token"):
             node, sizes = group.column("node").to_numpy(), group.column("n").to_numpy()
@@ -207,10 +275,12 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
 
     # Sets are large, so only those with a possible partner are sent.
     partnered = context.broadcast(bitmap(
-        lists(nodes.withColumn("root", F.col("node"))).mapInArrow(members, "hash long, needed long")
+        together(lists(nodes.withColumn("root", F.col("node"))).mapInArrow(
+            spread, "token long, node long, n long, bits binary, root long, side int"))
+        .mapInArrow(members, "hash long, needed long")
         .groupBy("hash", "needed").count().filter("count >= needed")))
     first = materialize(
-        sets_of(is_in(partnered), smallest).repartition("key").sortWithinPartitions("key", "node")
+        sets_of(is_in(partnered), block_keys).repartition("key").sortWithinPartitions("key", "node")
         .mapInArrow(connect, "a long, b long"), "shingle-links")
     roots = components(first)
 
@@ -218,7 +288,9 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
                             "boolean")
     rooted = (nodes.filter(possible("node")).join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    pairs = materialize(lists(rooted).mapInArrow(apart, "a long, b long, needed long")
+    listed = lists(rooted)
+    cuts = materialize(main_roots(listed.mapInArrow(long_lists, "token long, root long")), "shingle-cuts")
+    pairs = materialize(together(cut_lists(listed, cuts)).mapInArrow(apart, "a long, b long, needed long")
                         .groupBy("a", "b", "needed").count().filter("count >= needed").select("a", "b"), "shingle-pairs")
     ends = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash")))
     open_ = context.broadcast(bitmap(ends))
@@ -258,6 +330,11 @@ def name(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles ^ ORDERS[0]), keepdims=True)).view(np.int64)[0])
 
 
+def least_shingles(shingles: np.ndarray) -> list[int]:
+    """The first shingle under each random order, scrambled."""
+    return [int(mix(shingles ^ order).min().view(np.int64)) for order in ORDERS]
+
+
 def prefix(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """The set's first shingles: rare ones before frequent ones, each by hash."""
     rank = (shingles >> np.uint64(1)) | (within(frequent, shingles).astype(np.uint64) << np.uint64(63))
@@ -292,12 +369,13 @@ def mark_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", s
                 [part.column("id"), part.column("text_hash"),
                  pa.array([name(s) if len(s) else None for s in sets], pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()), pa.array([parity(s).tobytes() for s in sets], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts).view(np.int64)))],
-                ["id", "text_hash", "node", "n", "bits", "prefix"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts).view(np.int64))),
+                 pa.array([least_shingles(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
+                ["id", "text_hash", "node", "n", "bits", "prefix", "least"])
 
     key_type = rows.schema["id"].dataType.simpleString()
     sketches = materialize(rows.mapInArrow(
-        sketch, f"id {key_type}, text_hash long, node long, n long, bits binary, prefix array<long>"), "shingles")
+        sketch, f"id {key_type}, text_hash long, node long, n long, bits binary, prefix array<long>, least array<long>"), "shingles")
     roots = components(find_links(texts, sketches, frequent, size, percent))
     rooted = (sketches.select("id", "text_hash", "node", "n").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))

@@ -92,6 +92,31 @@ def test_near_copies(docs, empty):
     assert jaccard_join.mark_near_copies(empty).count() == 0
 
 
+def test_long_lists_are_cut_and_all_pairs_apart_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TOGETHER", 20)
+    lists = spark.range(300).selectExpr("id % 2 as token", "id as node", "50L as n", "cast(repeat('x', 32) as binary) as bits",
+                                        "if(id < 200, 0, id div 3) as root")
+    cut = jaccard_join.cut_lists(lists, jaccard_join.main_roots(lists.filter("token = 0"))).orderBy("token").toArrow()
+    root = {r["node"]: r["root"] for r in lists.collect()}
+    token, node = cut.column("token").to_numpy(), cut.column("node").to_numpy()
+    assert max(Counter(token[token != 1].tolist()).values()) < 80
+    met = Counter(tuple(sorted((int(node[x]), int(node[y])))) for a, b in jaccard_join.pairs_apart(cut, 80) for x, y in zip(a, b))
+    assert met == Counter((a, b) for a in range(300) for b in range(a + 2, 300, 2) if root[a] != root[b])
+
+
+def test_a_family_over_many_blocks_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TOGETHER", 16)
+    base, rng = words(7, 200, 10**6), random.Random(9)
+    texts = []
+    for k in range(300):
+        changed = list(base)
+        changed[rng.randrange(200)] = f"new{k}"
+        texts.append((k, " ".join(changed)))
+    texts += [(k, " ".join(base[:100] + words(k, 100, 10**6))) for k in range(300, 340)]
+    got = jaccard_join.mark_near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: 0 if k < 300 else k for k in range(340)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in components(links).collect()} == {(k, 0) for k in range(61)}
