@@ -342,17 +342,8 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarr
     return shingles[np.argpartition(rank, size - 1)[:size]]
 
 
-def mark_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
-                     percent: int = 80) -> DataFrame:
-    """(key, text_hash, n_shingles, component_id) for every row.
-
-    Words are lower-cased runs without ASCII white space; a text's set holds
-    its distinct shingles of ``size`` words, or all its words as one if it has
-    fewer. Texts link when their sets' intersection is at least ``percent``
-    hundredths of the union. ``component_id`` is the smallest key reachable by
-    links, the row's own included. A missing or wordless text has no shingles
-    and links with nothing. ``text_hash`` tells rows with equal keys apart.
-    """
+def link_near_copies(docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
+    """(id, text_hash, node, n, root) for every row; rows with one root are linked, and wordless ones have none."""
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.encode(text, "utf-8").alias("text"))
     texts = rows.select("text")
@@ -377,8 +368,22 @@ def mark_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", s
     sketches = materialize(rows.mapInArrow(
         sketch, f"id {key_type}, text_hash long, node long, n long, bits binary, prefix array<long>, least array<long>"), "shingles")
     roots = components(find_links(texts, sketches, frequent, size, percent))
-    rooted = (sketches.select("id", "text_hash", "node", "n").join(roots, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
+    return (sketches.select("id", "text_hash", "node", "n").join(roots, "node", "left")
+            .withColumn("root", F.coalesce("root", "node")))
+
+
+def mark_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """(key, text_hash, n_shingles, component_id) for every row.
+
+    Words are lower-cased runs without ASCII white space; a text's set holds
+    its distinct shingles of ``size`` words, or all its words as one if it has
+    fewer. Texts link when their sets' intersection is at least ``percent``
+    hundredths of the union. ``component_id`` is the smallest key reachable by
+    links, the row's own included. A missing or wordless text has no shingles
+    and links with nothing. ``text_hash`` tells rows with equal keys apart.
+    """
+    rooted = link_near_copies(docs, text, key, size, percent)
     # Written first, so that the join below can split the rows of a very large component.
     smallest = materialize(
         rooted.filter("root is not null").groupBy("root").agg(F.min("id").alias("smallest")), "shingle-components")
@@ -387,14 +392,25 @@ def mark_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", s
         F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` without those that a similar text with a smaller key stands for."""
-    marked = mark_near_copies(docs, text, key)
-    dropped = (marked.filter(F.col("component_id") < F.col(key))
-               .select(F.col(key).alias("dropped"), "text_hash").distinct())
-    kept = docs.select(F.struct(*keep_columns(docs)).alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
-    return kept.join(dropped, (F.col("id") == F.col("dropped")) & (F.col("hash") == F.col("text_hash")),
-                     "left_anti").select("row.*")
+def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of linked texts, and every wordless row.
+
+    The row with the smallest key stays, a missing key counting as larger than
+    any other; among equal keys the text's hash decides.
+    """
+    rooted = link_near_copies(docs, text, key, size, percent).filter("root is not null")
+    chosen = materialize(rooted.groupBy("root").agg(
+        F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "text_hash")).alias("first")), "shingle-components")
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    found = materialize(rooted.join(chosen, "root").withColumn("stays", stays)
+                        .groupBy(F.col("id").alias("of"), "text_hash", "stays").count()
+                        .filter("not stays or count > 1"), "shingle-copies")
+    rows = docs.select(F.struct(*keep_columns(docs)).alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("text_hash"))
+    # Rows that agree in key and text are told apart by nothing else, so any one of them stays.
+    one = rows.join(found.filter("stays"), same, "left_semi").dropDuplicates(["id", "hash"])
+    return rows.join(found, same, "left_anti").unionByName(one).select("row.*")
 
 
 def near_copies_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -92,6 +92,15 @@ def test_near_copies(docs, empty):
     assert jaccard_join.mark_near_copies(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    base, other = words(11, 200), words(12, 200)
+    near = [" ".join(base[:k] + ["new"] + base[k + 1:]) for k in (50, 100, 150)]
+    rows = [(None, near[0]), (None, near[1]), (None, near[1]), (5, " ".join(other)), (5, " ".join(other + ["end"])),
+            (5, " ".join(other)), (7, " ".join(other)), (8, ""), (8, ""), (None, None)]
+    kept = jaccard_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r["doc_id"] for r in kept) == {None: 2, 5: 1, 8: 2}
+
+
 def test_long_lists_are_cut_and_all_pairs_apart_meet_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TOGETHER", 20)
     lists = spark.range(300).selectExpr("id % 2 as token", "id as node", "50L as n", "cast(repeat('x', 32) as binary) as bits",
