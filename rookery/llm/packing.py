@@ -148,24 +148,27 @@ class Index:
         self.count = len(texts)
         sizes = np.array([len(t) for t in texts])
         terms = np.concatenate(texts).astype(np.int64)
-        of = np.repeat(np.arange(len(texts)), sizes)
         real = terms != END_ID
-        pairs, times = np.unique(terms[real] * len(texts) + of[real], return_counts=True)
-        term, self.texts = pairs // len(texts), pairs % len(texts)
+        terms *= len(texts)
+        terms += np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+        pairs, times = np.unique(terms[real], return_counts=True)
+        del terms, real
+        term, self.texts = (pairs // len(texts)).astype(np.int32), (pairs % len(texts)).astype(np.int32)
+        del pairs
         _, self.first, self.found_in = np.unique(term, return_index=True, return_counts=True)
         idf = np.log(1 + (len(texts) - self.found_in + 0.5) / (self.found_in + 0.5))
         length = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         self.scores = np.repeat(idf, self.found_in) * times * (K1 + 1) / (times + length[self.texts])
-        place = np.repeat(np.arange(len(self.found_in)), self.found_in)
+        del term, times
+        place = np.repeat(np.arange(len(self.found_in), dtype=np.int32), self.found_in)
         common = self.found_in > COMMON * len(texts)
         self.row = np.where(common, np.cumsum(common) - 1, -1)
         self.rows = np.zeros((int(common.sum()), len(texts)))
         mine = common[place]
         self.rows[self.row[place[mine]], self.texts[mine]] = self.scores[mine]
         # A text's own terms.
-        order = np.argsort(self.texts, kind="stable")
-        self.own = place[order]
-        self.own_first = np.searchsorted(self.texts[order], np.arange(len(texts) + 1))
+        self.own = place[np.argsort(self.texts, kind="stable")]
+        self.own_first = np.append(0, np.cumsum(np.bincount(self.texts, minlength=len(texts))))
 
     def score(self, text: int) -> np.ndarray:
         """Every text's BM25 score for all terms of the seed."""
