@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookery.llm.packing import byte_ranks
@@ -63,7 +63,8 @@ class Aligner:
         self.groups: list[bytes] = []
         #: Per part: tokens of A and of B, groups, links, and 1 if B does not give the text back.
         self.counts = np.zeros((0, 5), np.int64)
-        #: Each link as A's id and B's id in one number, ordered by part.
+        #: Id pairs as A's id and B's id in one number, and the pair of each link, ordered by part.
+        self.pairs: dict[int, int] = {}
         self.links = np.zeros(0, np.int64)
 
     def _learn(self, parts: list[str]) -> None:
@@ -73,29 +74,34 @@ class Aligner:
         n_a, n_b = (np.array(list(map(len, side))) for side in (a, b))
         a, b = (np.array([i for x in side for i in x], np.int64) for side in (a, b))
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        # Between two neighbouring ends of any tokens lies one overlap of an A and a B token.
-        ends = np.union1d(a_ends, b_ends)
-        both = np.intersect1d(a_ends, b_ends)
+        size = int(a_ends[-1]) + 1 if len(a_ends) else 1
+        a_cut, b_cut, part_cut = np.zeros(size, bool), np.zeros(size, bool), np.zeros(size, bool)
         part_ends = np.append(0, a_ends)[np.cumsum(n_a)]
-        links = (a[np.searchsorted(a_ends, ends)] << 32) | b[np.searchsorted(b_ends, ends)]
+        a_cut[a_ends], b_cut[b_ends], part_cut[part_ends] = True, True, True
+        # Between two neighbouring ends of any tokens lies one overlap of an A and a B token.
+        ends, both = np.flatnonzero(a_cut | b_cut), np.flatnonzero(a_cut & b_cut)
+        links = (a[(np.cumsum(a_cut) - a_cut)[ends]] << 32) | b[(np.cumsum(b_cut) - b_cut)[ends]]
+        pairs, which = np.unique(links, return_inverse=True)
+        places = np.array([self.pairs.setdefault(p, len(self.pairs)) for p in pairs.tolist()], np.int64)
         counts = [n_a, n_b, *(np.diff(np.searchsorted(e, part_ends, "right"), prepend=0) for e in (both, ends)),
                   ~np.array(faithful)]
         self.index.update(zip(parts, range(len(self.index), len(self.index) + len(parts))))
-        texts = iter(self._write_groups(a, b, a_ends, b_ends, both, part_ends))
+        texts = iter(self._write_groups((a, a_ends), (b, b_ends), a_cut & b_cut, part_cut))
         self.groups += [next(texts) if ok else b"" for ok in faithful]
         self.counts = np.concatenate([self.counts, np.stack(counts, 1)])
-        self.links = np.concatenate([self.links, links])
+        self.links = np.concatenate([self.links, places[which]])
 
-    def _write_groups(self, a, b, a_ends, b_ends, both, part_ends) -> list[bytes]:
+    def _write_groups(self, a: tuple, b: tuple, both: np.ndarray, part_cut: np.ndarray) -> list[bytes]:
         """The groups of each part, such as ``5,6|7;8|9``."""
-        a_group, b_group = np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
+        group = np.cumsum(both) - both
+        a_group, b_group = group[a[1]], group[b[1]]
         width = self.digits.shape[1]
-        out = np.zeros((len(a) + len(b), width + 1), np.uint8)
-        a_at = np.arange(len(a)) + np.searchsorted(b_group, a_group)
-        b_at = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
-        out[a_at, :width], out[b_at, :width] = self.digits[a], self.digits[b]
-        out[a_at, width] = np.where(np.isin(a_ends, both), ord("|"), ord(","))
-        out[b_at, width] = np.where(np.isin(b_ends, part_ends), ord("\n"), np.where(np.isin(b_ends, both), ord(";"), ord(",")))
+        out = np.zeros((len(a_group) + len(b_group), width + 1), np.uint8)
+        a_at = np.arange(len(a_group)) + np.searchsorted(b_group, a_group)
+        b_at = np.arange(len(b_group)) + np.searchsorted(a_group, b_group, "right")
+        out[a_at, :width], out[b_at, :width] = self.digits[a[0]], self.digits[b[0]]
+        out[a_at, width] = np.where(both[a[1]], ord("|"), ord(","))
+        out[b_at, width] = np.where(part_cut[b[1]], ord("\n"), np.where(both[b[1]], ord(";"), ord(",")))
         return out[out > 0].tobytes().split(b"\n")
 
     def parts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -142,20 +148,10 @@ def align_texts(docs: DataFrame, bytes_path: str, pieces_path: str, text: str =
     an empty result.
     """
     texts = docs.select(F.col(f"`{text}`").alias("text")).filter("text <> ''").groupBy("text").agg(F.count("*").alias("copies"))
-    texts = texts.select(F.encode("text", "utf-8").alias("text"), "copies")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(bytes_path, pieces_path)
-        for part, raw in slices(batches, "text"):
-            parts, of = _faithful(aligner, raw)
-            uses = np.bincount(parts, part.column("copies").to_numpy()[of], len(aligner.index))
-            pairs, which = np.unique(aligner.links, return_inverse=True)
-            n = np.bincount(which, np.repeat(uses, aligner.counts[:, 3]), len(pairs)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[n > 0]), pa.array(n[n > 0])], ["pair", "n"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(bytes_path, pieces_path)
-        for _, raw in slices(batches, "text"):
+        for part, raw in slices(batches, "text"):
             parts, of = _faithful(aligner, raw)
             begins = np.searchsorted(of, np.arange(len(raw) + 1))
             sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(aligner.counts[parts, :4], 0)])
@@ -164,25 +160,26 @@ def align_texts(docs: DataFrame, bytes_path: str, pieces_path: str, text: str =
             names = [hashlib.sha256(b";".join(groups[x:y])).hexdigest() if y > x else ""
                      for x, y in zip(begins[:-1].tolist(), begins[1:].tolist())]
             # Each text's distinct pairs, with the number of its links that join them.
-            pairs, which = np.unique(aligner.links, return_inverse=True)
-            keys = np.repeat(of, aligner.counts[parts, 3]) * max(1, len(pairs)) + which[aligner.links_of(parts)]
+            known = np.fromiter(aligner.pairs, np.int64, len(aligner.pairs))
+            keys = np.repeat(of, aligner.counts[parts, 3]) * max(1, len(known)) + aligner.links[aligner.links_of(parts)]
             keys, times = np.unique(keys, return_counts=True)
-            first = pa.array(np.searchsorted(keys, np.arange(len(raw) + 1) * max(1, len(pairs))).astype(np.int32))
-            found = pa.StructArray.from_arrays([pa.array(pairs[keys % max(1, len(pairs))]), pa.array(times)], ["pair", "times"])
+            first = pa.array(np.searchsorted(keys, np.arange(len(raw) + 1) * max(1, len(known))).astype(np.int32))
+            found = pa.StructArray.from_arrays([pa.array(known[keys % max(1, len(known))]), pa.array(times)], ["pair", "times"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([hashlib.sha256(t).digest() for t in raw]), *(pa.array(s) for s in sums.T.copy()), pa.array(names),
-                 pa.ListArray.from_arrays(first, found)], ["text_hash", *_MEASURES, "pairs"])
-
-    pairs = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = pairs.withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
-    best = pairs.groupBy("b").agg(F.max("n").alias("most"))
-    counts = pairs.join(best, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("int").alias("best"))
-    counts = materialize(counts, "pair_counts")
+                [pa.array([hashlib.sha256(t).digest() for t in raw]), part.column("copies"),
+                 *(pa.array(s) for s in sums.T.copy()), pa.array(names), pa.ListArray.from_arrays(first, found)],
+                ["text_hash", "copies", *_MEASURES, "pairs"])
+
+    measured = materialize(texts.select(F.encode("text", "utf-8").alias("text"), "copies").mapInArrow(
+        measure, "text_hash binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,"
+                 " pairs array<struct<pair:long,times:long>>"), "aligned")
+    counts = (measured.select("copies", F.explode("pairs").alias("link"))
+              .groupBy("link.pair").agg(F.sum(F.col("link.times") * F.col("copies")).alias("n")))
+    counts = counts.withColumn("most", F.max("n").over(Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF))))
+    counts = materialize(counts.select("pair", "n", (F.col("n") == F.col("most")).cast("int").alias("best")), "pair_counts")
     if counts.count() <= MOST_BROADCAST:
         counts = F.broadcast(counts)
-    measured = (texts.mapInArrow(measure, "text_hash binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,"
-                                          " pairs array<struct<pair:long,times:long>>")
-                .select("text_hash", *_MEASURES, F.explode_outer("pairs").alias("link"))
+    measured = (measured.select("text_hash", *_MEASURES, F.explode_outer("pairs").alias("link"))
                 .select("text_hash", *_MEASURES, "link.*").join(counts, "pair", "left")
                 .groupBy("text_hash", *_MEASURES)
                 .agg(F.sum(F.col("times") * F.col("best")).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum")))
