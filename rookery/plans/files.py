@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from rookery.operators import files as L
 from rookery.schemas import read_table
-from rookery.session import run_dir
-from rookery.sources import tables as T
 
 # File caps per kind for file_cap: games and moves capped, evals never.
 DEFAULT_CAPS = {"games": 2, "moves": 2}
@@ -65,76 +63,3 @@ SELECT DISTINCT path FROM (
 def ledger_union_query(spark: SparkSession, d: str) -> DataFrame:
     listing, ledger = read_table(spark, d, "export_files"), read_table(spark, d, "load_ledger")
     return L.ledger_union(ledger, L.pending_files(listing, ledger))
-
-
-def incremental_load(spark: SparkSession, listing: DataFrame, ledger_path: str, table_root: str,
-                     load_kind=None) -> None:
-    """Loads every pending listed file once and records it in the ledger.
-
-    ``load_kind(kind, files_df, table_path)`` appends the rows of the files
-    of one kind to that kind's table. The ledger (a Parquet folder of
-    ``path, loaded_at``) is appended only after the kind's table write
-    succeeded, so a failed load is retried on the next run and a finished one
-    is never repeated. Without ``load_kind``, the table of a kind records the
-    loaded files themselves (``path, row_count``).
-    """
-    if T.path_exists(spark, ledger_path):
-        ledger = spark.read.parquet(ledger_path)
-    else:
-        ledger = spark.createDataFrame([], "path string, loaded_at timestamp")
-    pending = listing.join(ledger.select("path"), "path", "left_anti").checkpoint()
-    kinds = [r["kind"] for r in pending.select("kind").distinct().collect()]
-    for kind in sorted(kinds):
-        files = pending.filter(F.col("kind") == kind)
-        table_path = f"{table_root}/{kind}"
-        if load_kind is None:
-            files.select("path", "row_count").write.mode("append").parquet(table_path)
-        else:
-            load_kind(kind, files, table_path)
-        files.select("path", F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(ledger_path)
-
-
-INCREMENTAL_LOAD_SQL = """
-WITH f AS (SELECT kind, row_count, path IN (SELECT path FROM load_ledger) AS loaded
-           FROM export_files)
-SELECT kind, count(*) FILTER (WHERE NOT loaded) AS files,
-       coalesce(sum(row_count) FILTER (WHERE NOT loaded), 0) AS rows,
-       count(*) AS ledger
-FROM f GROUP BY kind
-"""
-
-
-def incremental_load_query(spark: SparkSession, d: str) -> DataFrame:
-    """Runs the load twice over the listing, starting from the given ledger.
-
-    The exported files themselves are not among the tables, so each kind's
-    table records the loaded files and their row counts.
-    """
-    out = run_dir(spark, "incremental_load")
-    listing = read_table(spark, d, "export_files").select("path", "kind", "row_count")
-    ledger_path = f"{out}/ledger"
-    read_table(spark, d, "load_ledger").select("path", "loaded_at").write.parquet(ledger_path)
-    for _ in range(2):
-        incremental_load(spark, listing, ledger_path, f"{out}/tables")
-    loaded = []
-    for kind in ("games", "moves", "comments-eval"):
-        p = f"{out}/tables/{kind}"
-        if T.path_exists(spark, p):
-            loaded.append(spark.read.parquet(p).select(F.lit(kind).alias("kind"), "path", "row_count"))
-    kinds = listing.select("kind").distinct()
-    per_kind = kinds
-    if loaded:
-        u = loaded[0]
-        for x in loaded[1:]:
-            u = u.unionByName(x)
-        stats = u.groupBy("kind").agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows"))
-        per_kind = per_kind.join(stats, "kind", "left")
-    else:
-        per_kind = per_kind.select("kind", F.lit(0).alias("files"), F.lit(0).alias("rows"))
-    ledger = spark.read.parquet(ledger_path).select("path").distinct()
-    in_ledger = (listing.join(ledger, "path", "left_semi").groupBy("kind")
-                 .agg(F.count(F.lit(1)).alias("ledger")))
-    return per_kind.join(in_ledger, "kind", "left").select(
-        "kind", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("ledger", F.lit(0)).cast("bigint").alias("ledger"))

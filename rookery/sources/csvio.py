@@ -41,6 +41,20 @@ def read_warehouse_csv(spark: SparkSession, kind: str, path: str) -> DataFrame:
             .csv(path))
 
 
+def read_exported_files(spark: SparkSession, kind: str, ddl: str, folder: str, files: DataFrame) -> DataFrame:
+    """Rows of exported files, each with the ``path`` of its file.
+
+    ``files`` has their paths below ``folder``, which end in the kind and the
+    file's name. Columns bind by position. A record with another number of
+    fields, as an interrupted export leaves at the end of a file, is no row.
+    """
+    paths = [f"{folder.rstrip('/')}/{r['path']}" for r in files.select("path").toLocalIterator()]
+    rows = (spark.read.schema(f"{ddl}, cut_off string").options(**_WAREHOUSE_CSV).option("emptyValue", "")
+            .option("multiLine", "true").option("columnNameOfCorruptRecord", "cut_off").csv(paths))
+    path = F.regexp_extract("_metadata.file_path", f"([^/]+/{kind}/[^/]+)", 1)
+    return rows.select(path.alias("path"), "*").filter("cut_off IS NULL").drop("cut_off")
+
+
 def _jfs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -19,6 +19,7 @@ from rookery.operators import pgn
 from rookery.operators import text as X
 from rookery.session import materialize
 from rookery.sources import tables as T
+from rookery.sources import topic
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -53,6 +54,34 @@ def ingest_stream(raw_stream: DataFrame, out_dir: str, checkpoint: str,
     return _start(distinct_raw_games(raw_stream).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
+def game_topics_stream(raw: topic.Topic, games: topic.Topic, errors: topic.Topic, spark: SparkSession,
+                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Reads raw games from one topic and publishes accepted games to a second
+    and each error of a rejected game to a third, all keyed by game id.
+
+    Raw records hold ``metadata`` and ``moves``; a game's record holds its
+    header values and ordered entries, an error's its text. Redelivered games
+    are dropped by their ids, which stay in the checkpointed state.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = pgn.parse_games(batch).persist()
+        topic.publish(topic.json_records(G.nested_games(pgn.accepted(parsed)), "id"), games, batch_id)
+        topic.publish(topic.json_records(G.dead_letter_errors(parsed), "id"), errors, batch_id)
+        parsed.unpersist()
+
+    raw_games = topic.decode_json(topic.stream_topic(spark, raw), "metadata string, moves string")
+    return _start(distinct_raw_games(raw_games).writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
+
+def game_topic_rows(spark: SparkSession, games: topic.Topic, errors: topic.Topic) -> DataFrame:
+    """Each game on either topic: ``id, topic``, and for accepted games ``opening, result`` and their number of entries."""
+    parsed = topic.decode_json(topic.read_topic(spark, games),
+                               "id string, opening string, result tinyint, game_entries array<struct<nag:int>>")
+    rejected = topic.decode_json(topic.read_topic(spark, errors), "id string").select("id", F.lit("errors").alias("topic"))
+    return (parsed.select("id", F.lit("games").alias("topic"), "opening", "result", F.size("game_entries").cast("long").alias("entries"))
+            .unionByName(rejected, allowMissingColumns=True).dropDuplicates(["id"]))
+
+
 def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Rows of all batch folders of one streaming output."""
     cols = [c.strip().split(" ")[0] for c in ddl.split(",")]

@@ -33,7 +33,6 @@ CASES = {
     "pending_files": (files.pending_files_query, files.PENDING_FILES_SQL),
     "file_cap": (files.file_cap_query, files.FILE_CAP_SQL),
     "ledger_union": (files.ledger_union_query, files.LEDGER_UNION_SQL),
-    "incremental_load": (files.incremental_load_query, files.INCREMENTAL_LOAD_SQL),
     "corpus_size": (text.corpus_size_query, text.CORPUS_SIZE_SQL),
     "game_keys": (chess.game_keys_query, chess.GAME_KEYS_SQL),
     "topic_records": (text.topic_records_query, text.TOPIC_RECORDS_SQL),
