@@ -183,6 +183,24 @@ def movetext_tokens(moves: Column) -> Column:
     return F.regexp_extract_all(moves, _re(TOKEN_PATTERN), F.lit(0))
 
 
+def main_line(tokens: Column) -> Column:
+    """The tokens outside all parentheses. One left open hides the rest; a closing one too many has no effect."""
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+
+    def read(state: Column, token: Column) -> Column:
+        depth = (F.when(token == "(", state["depth"] + 1).when(token == ")", F.greatest(state["depth"] - 1, F.lit(0)))
+                 .otherwise(state["depth"]))
+        outside = (state["depth"] == 0) & ~token.isin("(", ")")
+        return F.struct(depth.alias("depth"), F.when(outside, F.array_append(state["kept"], token)).otherwise(state["kept"]).alias("kept"))
+
+    return F.when(F.array_contains(tokens, "("), F.aggregate(tokens, start, read, lambda state: state["kept"])).otherwise(tokens)
+
+
+def main_line_entries(moves: Column) -> Column:
+    """As ``movetext_entries``, without those in parentheses."""
+    return movetext_entries(main_line(movetext_tokens(moves)))
+
+
 def _is_glyph_token(t: Column) -> Column:
     return t.rlike(rf"^\$[0-9]+$") | t.rlike(rf"^(?:{GLYPH})$")
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from rookery import schemas
 from rookery.operators import games as G
 from rookery.operators import pgn
+from rookery.operators.openings import opening_tree
+from rookery.operators.players import player_move_quality, player_sessions
 from rookery.schemas import read_table
 from rookery.session import materialize, run_dir, spread
 from rookery.sources import tables as T
@@ -193,3 +195,18 @@ def archive_game_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count_if("ok").alias("accepted"),
         F.count_if(~F.col("ok")).alias("rejected"),
     )
+
+
+def opening_tree_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening explorer: shared lines of first moves, their games and results."""
+    return opening_tree(pgn.accepted(parsed_table(spark, tables_dir)))
+
+
+def player_sessions_query(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Playing sessions of each player, with results and rating change."""
+    return player_sessions(G.games_table(pgn.accepted(parsed_distinct(spark, tables_dir))), gap_seconds)
+
+
+def player_move_quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean loss of score per move and marked blunders of each player."""
+    return player_move_quality(pgn.accepted(parsed_table(spark, tables_dir)))
