@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PREVIEW_CHARS = 250
@@ -34,3 +34,22 @@ def cluster_report(assigned: DataFrame) -> DataFrame:
 def cluster_sizes(report: DataFrame) -> DataFrame:
     """Distinct ids per non-empty cluster."""
     return report.groupBy("cluster").agg(F.countDistinct("id").alias("docs"))
+
+
+def cluster_keywords(assigned: DataFrame, k: int = 10) -> DataFrame:
+    """The words that mark each cluster out: ``cluster, rank, word, docs, score``.
+
+    ``assigned`` has ``id, text, cluster``. Words are lower-cased runs of letters. A word's
+    score is the share of the cluster's texts that have it, times the logarithm of how much higher
+    that share is than in all texts; only words with a score above 0 are listed, ties by word.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0)))
+    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("size"))
+    total = F.sum("size").over(Window.partitionBy())
+    counts = (assigned.select("cluster", F.explode(words).alias("word")).groupBy("cluster", "word").agg(F.count("*").alias("docs")))
+    overall = counts.groupBy("word").agg(F.sum("docs").alias("all_docs"))
+    share = F.col("docs") / F.col("size")
+    scored = (counts.join(overall, "word").join(F.broadcast(sizes.withColumn("total", total)), "cluster")
+              .withColumn("score", share * F.log(share * F.col("total") / F.col("all_docs"))).filter("score > 0"))
+    rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).filter(F.col("rank") <= k).select("cluster", "rank", "word", "docs", "score")

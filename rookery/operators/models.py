@@ -8,25 +8,24 @@ parameter and falls back to a stand-in that is named as such:
 - sentiment: a logistic score over a small polarity word list;
 - embed: mean of per-token pseudo-random unit vectors, L2-normalised.
 
-A production model is a callable loaded once per Python worker and applied to
-whole Arrow batches of texts.
+A model is given by a function that loads it. Each Python worker calls that
+function once and applies the model to batches of texts.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructType
 
 from rookery.functions.murmur import murmur3_32
 
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
-MAX_WORD_CHARS = 100
 EMBEDDING_DIM = 384
 
 # Stand-in polarity word lists (lower case) for the sentiment fallback.
@@ -46,110 +45,65 @@ NEGATIVE_WORDS = [
 
 # ---------------------------------------------------------------- WordPiece
 
-def _is_punctuation(ch: str) -> bool:
-    cp = ord(ch)
-    if 33 <= cp <= 47 or 58 <= cp <= 64 or 91 <= cp <= 96 or 123 <= cp <= 126:
-        return True
-    return unicodedata.category(ch).startswith("P")
+#: Characters that are words of their own: punctuation and Chinese characters.
+ALONE = (r"!-/:-@\[-`{-~\p{P}\x{4E00}-\x{9FFF}\x{3400}-\x{4DBF}\x{20000}-\x{2A6DF}\x{F900}-\x{FAFF}\x{2F800}-\x{2FA1F}")
 
 
-def _is_cjk(ch: str) -> bool:
-    cp = ord(ch)
-    return (0x4E00 <= cp <= 0x9FFF or 0x3400 <= cp <= 0x4DBF or 0x20000 <= cp <= 0x2A6DF
-            or 0xF900 <= cp <= 0xFAFF or 0x2F800 <= cp <= 0x2FA1F)
-
-
-def basic_words(text: str) -> list[str]:
+def basic_words(text: Column) -> Column:
     """Case-keeping basic split: white space, then each punctuation mark and
-    CJK character as its own word; control characters dropped."""
-    out, cur = [], []
-    for ch in text:
-        cat = unicodedata.category(ch)
-        if ch.isspace():
-            if cur:
-                out.append("".join(cur))
-                cur = []
-        elif cat in ("Cc", "Cf") or ord(ch) in (0, 0xFFFD):
-            continue
-        elif _is_punctuation(ch) or _is_cjk(ch):
-            if cur:
-                out.append("".join(cur))
-                cur = []
-            out.append(ch)
-        else:
-            cur.append(ch)
-    if cur:
-        out.append("".join(cur))
-    return out
+    Chinese character as its own word; control characters dropped."""
+    plain = F.regexp_replace(text, r"(?U)[\p{Cc}\p{Cf}\x{FFFD}&&\S]", "")
+    return F.regexp_extract_all(plain, F.lit(rf"(?U)[{ALONE}]|[^\s{ALONE}]+"), F.lit(0))
 
 
-def wordpiece(word: str, vocab: frozenset, unk: str = "[UNK]") -> list[str]:
-    """Greedy longest-match-first pieces of one word; ``##`` marks a continuation."""
-    if len(word) > MAX_WORD_CHARS:
-        return [unk]
+def wordpiece(word: str, vocab: frozenset, longest: int, unk: str = "[UNK]") -> list[str]:
+    """Greedy longest-match-first pieces of one word; ``##`` marks a continuation.
+
+    No entry of the vocabulary has more than ``longest`` characters.
+    """
     pieces, start = [], 0
     while start < len(word):
-        end, found = len(word), None
-        while start < end:
-            piece = word[start:end] if start == 0 else "##" + word[start:end]
-            if piece in vocab:
-                found = piece
+        mark = "##" if start else ""
+        for end in range(min(len(word), start + longest), start, -1):
+            if mark + word[start:end] in vocab:
                 break
-            end -= 1
-        if found is None:
+        else:
             return [unk]
-        pieces.append(found)
+        pieces.append(mark + word[start:end])
         start = end
     return pieces
 
 
 def corpus_vocabulary(docs: DataFrame, size: int = 30_000) -> list[str]:
     """A WordPiece vocabulary counted from the corpus with Spark: special
-    tokens, every character (alone and as ``##`` continuation) and the most
-    frequent basic words, ties broken by text. At most ``size`` entries."""
-    words_udf = F.pandas_udf(lambda s: s.map(basic_words), ArrayType(StringType()))
-    words = docs.select(F.explode(words_udf(F.col("text"))).alias("w"))
-    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
-    chars = (words.select(F.explode(F.split("w", "")).alias("c")).filter(F.col("c") != "")
-             .groupBy("c").agg(F.count(F.lit(1)).alias("n"))
-             .orderBy(F.desc("n"), "c").limit(max(0, size // 4)))
-    char_list = [r["c"] for r in chars.collect()]
-    base = SPECIAL_TOKENS + char_list + ["##" + c for c in char_list]
-    room = max(0, size - len(base))
-    top = [r["w"] for r in counts.filter(F.length("w") > 1).orderBy(F.desc("n"), "w").limit(room).collect()]
-    seen, vocab = set(), []
-    for t in base + top:
-        if t not in seen:
-            seen.add(t)
-            vocab.append(t)
-    return vocab[:size]
+    tokens, every character (alone and as ``##`` continuation) and then the most
+    frequent words, ties broken by text, up to ``size`` entries.
+
+    All characters are kept even beyond ``size``, so no text of the corpus has an unknown word.
+    """
+    words = docs.select(F.explode(basic_words(F.col("text"))).alias("w")).groupBy("w").agg(F.count("*").alias("n"))
+    words = words.checkpoint()
+    characters = sorted(r["c"] for r in words.select(F.explode(F.split("w", "")).alias("c")).filter("c <> ''").distinct().collect())
+    entries = [*SPECIAL_TOKENS, *characters, *("##" + c for c in characters)]
+    frequent = words.filter(F.length("w") > 1).orderBy(F.desc("n"), "w").limit(max(0, size - len(entries)))
+    return list(dict.fromkeys([*entries, *(r["w"] for r in frequent.collect())]))
 
 
 def tokenize(docs: DataFrame, vocab: list[str]) -> DataFrame:
     """Adds ``tokens``: WordPiece pieces of each text, no special tokens added.
 
-    The vocabulary is broadcast once; each Python worker builds its lookup
-    set once and caches the pieces of repeated words within a batch.
+    The vocabulary is broadcast once; each task builds its lookup set once.
     """
-    bc = docs.sparkSession.sparkContext.broadcast(list(vocab))
+    sent = docs.sparkSession.sparkContext.broadcast(list(vocab))
 
     @F.pandas_udf(ArrayType(StringType()))
-    def pieces(texts: pd.Series) -> pd.Series:
-        vs = frozenset(bc.value)
-        cache: dict[str, list[str]] = {}
-        out = []
-        for text in texts:
-            toks = []
-            for w in basic_words(text or ""):
-                p = cache.get(w)
-                if p is None:
-                    p = wordpiece(w, vs)
-                    cache[w] = p
-                toks.extend(p)
-            out.append(toks)
-        return pd.Series(out)
-
-    return docs.withColumn("tokens", pieces(F.col("text")))
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        entries, longest = frozenset(sent.value), max(map(len, sent.value), default=0)
+        for texts in batches:
+            cache: dict[str, list[str]] = {w: wordpiece(w, entries, longest) for words in texts for w in words}
+            yield pd.Series([[p for w in words for p in cache[w]] for words in texts])
+
+    return docs.withColumn("tokens", pieces(basic_words(F.coalesce("text", F.lit("")))))
 
 
 # ---------------------------------------------------------------- sentiment
@@ -165,22 +119,21 @@ def lexicon_sentiment(tokens: Column) -> Column:
                     F.greatest(p, 1 - p).cast("double").alias("score"))
 
 
-def sentiment(docs: DataFrame, model: Callable | None = None) -> DataFrame:
+_LABEL = StructType().add("polarity", StringType()).add("score", DoubleType())
+
+
+def sentiment(docs: DataFrame, load: Callable | None = None, batch_size: int = 256) -> DataFrame:
     """Adds ``sentiment`` (polarity, score) for each text.
 
-    ``model(texts) -> (labels, scores)`` is a batch predictor, created once per
-    worker; without it the lexicon stand-in runs as built-in expressions.
+    ``load()`` returns the model: a function from an array of texts to a dict
+    with the arrays ``polarity`` and ``score``. Without it the lexicon stand-in runs as
+    built-in expressions.
     """
-    if model is None:
+    if load is None:
         words = F.filter(F.split(F.col("text"), r"(?U)\s+"), lambda t: t != "")
         return docs.withColumn("sentiment", lexicon_sentiment(words))
-
-    @F.pandas_udf("polarity string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        labels, scores = model(list(texts.fillna("")))
-        return pd.DataFrame({"polarity": list(labels), "score": np.asarray(scores, dtype=float)})
-
-    return docs.withColumn("sentiment", predict(F.col("text")))
+    predict = predict_batch_udf(load, return_type=_LABEL, batch_size=batch_size)
+    return docs.withColumn("sentiment", predict(F.coalesce("text", F.lit(""))))
 
 
 # ---------------------------------------------------------------- embeddings
@@ -205,17 +158,16 @@ def hashed_embeddings(texts: list[str], dim: int = EMBEDDING_DIM) -> np.ndarray:
     return out
 
 
-def embed(docs: DataFrame, model: Callable | None = None) -> DataFrame:
-    """Adds ``embeddings`` (``array<float>``) for each text, in Arrow batches.
+def load_hashed() -> Callable:
+    """Loads the stand-in encoder."""
+    return lambda texts: hashed_embeddings(texts)
 
-    ``model(texts) -> ndarray[n, dim]`` is the sentence encoder; the default
-    is the hashed stand-in.
-    """
-    encoder = model or hashed_embeddings
 
-    @F.pandas_udf(ArrayType(FloatType()))
-    def vectors(texts: pd.Series) -> pd.Series:
-        m = np.asarray(encoder(list(texts.fillna(""))), dtype=np.float32)
-        return pd.Series(list(m))
+def embed(docs: DataFrame, load: Callable = load_hashed, batch_size: int = 256) -> DataFrame:
+    """Adds ``embeddings`` (``array<float>``) for each text.
 
-    return docs.withColumn("embeddings", vectors(F.col("text")))
+    ``load()`` returns the sentence encoder, a function from an array of ``n``
+    texts to an ``n``-row matrix; the default is the hashed stand-in.
+    """
+    encode = predict_batch_udf(load, return_type=ArrayType(FloatType()), batch_size=batch_size)
+    return docs.withColumn("embeddings", encode(F.coalesce("text", F.lit(""))))

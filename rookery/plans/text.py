@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators import text as X
+from rookery.operators.threads import comment_threads, thread_activity
 from rookery.schemas import read_table
 
 
@@ -143,6 +144,35 @@ def cluster_report_query(spark: SparkSession, d: str) -> DataFrame:
     return cluster_report(kmeans_clusters(read_table(spark, d, "comment_vectors")))
 
 
+def cluster_keywords_query(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
+    """The most characteristic words of each comment cluster."""
+    from rookery.operators.clustering import cluster_keywords, kmeans_clusters
+    return cluster_keywords(kmeans_clusters(read_table(spark, d, "comment_vectors")), k)
+
+
+def related_comments_query(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
+    """The comments closest in meaning to each embedded comment."""
+    from rookery.operators.related import related
+    return related(read_table(spark, d, "comment_vectors"), k)
+
+
+def comment_threads_query(spark: SparkSession, d: str) -> DataFrame:
+    """Each comment's discussion, its depth there and the comments below it."""
+    return comment_threads(read_table(spark, d, "hn_comments"))
+
+
+COMMENT_THREAD_ACTIVITY_SQL = """
+SELECT parent, count(DISTINCT id) AS replies, count(DISTINCT id) FILTER (WHERE dead) AS dead_replies,
+       count(DISTINCT author) AS authors, min(posted_at) AS first_reply_at, max(posted_at) AS last_reply_at
+FROM hn_comments GROUP BY parent
+"""
+
+
+def comment_thread_activity_query(spark: SparkSession, d: str) -> DataFrame:
+    """Direct replies to each post: how many, by how many authors, and when."""
+    return thread_activity(read_table(spark, d, "hn_comments"))
+
+
 def comment_clusters_job(spark: SparkSession, jsonl_path: str, report_path: str) -> DataFrame:
     """Reads saved embedding lines, clusters them, writes the report and
     returns ``cluster, docs`` from the written report."""

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 
 
 def _norm(v):
@@ -9,6 +10,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, (list, tuple)):

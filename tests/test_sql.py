@@ -35,6 +35,7 @@ CASES = {
     "ledger_union": (files.ledger_union_query, files.LEDGER_UNION_SQL),
     "corpus_size": (text.corpus_size_query, text.CORPUS_SIZE_SQL),
     "game_keys": (chess.game_keys_query, chess.GAME_KEYS_SQL),
+    "comment_thread_activity": (text.comment_thread_activity_query, text.COMMENT_THREAD_ACTIVITY_SQL),
     "topic_records": (text.topic_records_query, text.TOPIC_RECORDS_SQL),
     "jsonl_sink": (text.jsonl_sink_query, text.JSONL_SINK_SQL),
 }

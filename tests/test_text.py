@@ -79,10 +79,9 @@ def test_lemmatize_with_a_large_lexicon(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).first().lemmas == expected
 
 
-def test_wordpiece_fixture():
-    vocab = frozenset(["[UNK]", "The", "cat", "##s", "!"])
-    words = models.basic_words("The cats purr!")
-    assert [p for w in words for p in models.wordpiece(w, vocab)] == ["The", "cat", "##s", "[UNK]", "!"]
+def test_wordpiece_fixture(spark):
+    docs = spark.createDataFrame([("1", "The cats purr!")], "id string, text string")
+    assert models.tokenize(docs, ["[UNK]", "The", "cat", "##s", "!"]).first().tokens == ["The", "cat", "##s", "[UNK]", "!"]
 
 
 def test_embeddings_unit_length(spark):
