@@ -221,38 +221,33 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
                      for x in tree_links(names[at:min(b, at + TOGETHER)], sets[at:min(b, at + TOGETHER)], percent)]
             yield link_batch(links)
 
-    def is_long(tokens: np.ndarray) -> np.ndarray:
-        return np.isin(tokens, long.value)
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("prefix")
-            of = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-            tokens = lists.flatten().to_numpy()
-            mine = within(again.value, tokens.view(np.uint64))
-            rows = pa.array(of[mine])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens[mine]), *[batch.column(c).take(rows) for c in ("node", "n", "bits", "root")]],
-                ["token", "node", "n", "bits", "root"])
-
-    def lists(rooted: DataFrame) -> DataFrame:
-        """One row for each repeated shingle in a node's prefix."""
+    def lists(rooted: DataFrame, find: Callable, extra_column: str) -> DataFrame:
+        """One row for each repeated shingle in a node's prefix; ``find`` completes (token, node)."""
+        def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                prefixes = batch.column("prefix")
+                of = np.repeat(np.arange(batch.num_rows), prefixes.value_lengths().to_numpy())
+                tokens, node = prefixes.flatten().to_numpy(), batch.column("node").to_numpy()[of]
+                mine = within(again.value, tokens.view(np.uint64))
+                token, added, wanted = find(tokens[mine], node[mine], np.isin(tokens[mine], long.value))
+                rows = pa.array(of[mine][wanted])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(token[wanted]), *[batch.column(c).take(rows) for c in ("node", "n", "bits", "root")], pa.array(added[wanted])],
+                    ["token", "node", "n", "bits", "root", extra_column.split()[0]])
         return (rooted.select("node", "n", "bits", "prefix", "root")
-                .mapInArrow(repeated, "token long, node long, n long, bits binary, root long"))
+                .mapInArrow(repeated, f"token long, node long, n long, bits binary, root long, {extra_column}"))
+
+    def taken_apart(token: np.ndarray, node: np.ndarray, alone: np.ndarray) -> tuple:
+        """Takes long lists apart, as each of their nodes counts as one with a possible partner."""
+        own = mix(token.view(np.uint64) ^ mix(node.view(np.uint64))).view(np.int64)
+        return np.where(alone, own, token), alone.astype(np.int32), np.ones(len(token), bool)
+
+    def with_partner(token: np.ndarray, node: np.ndarray, alone: np.ndarray) -> tuple:
+        return token, alone, within(partnered.value, node.view(np.uint64))
 
     def together(listed: DataFrame) -> DataFrame:
         return listed.repartition("token").sortWithinPartitions("token")
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Takes long lists apart, as each of their nodes counts as one with a possible partner."""
-        for batch in batches:
-            token, node = batch.column("token").to_numpy(), batch.column("node").to_numpy()
-            alone = is_long(token)
-            token = np.where(alone, mix(token.view(np.uint64) ^ mix(node.view(np.uint64))).view(np.int64), token)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token), *[batch.column(c) for c in ("node", "n", "bits", "root")], pa.array(alone.astype(np.int32))],
-                ["token", "node", "n", "bits", "root", "side"])
-
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_buckets(batches, "token"):
             found = [np.unique(np.concatenate(x)) for x in pairs_apart(group, percent)]
@@ -261,10 +256,6 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
             yield pa.RecordBatch.from_arrays([pa.array(group.column("node").to_numpy()[rows]),
                                               pa.array(1 + extra(least, percent))], ["hash", "needed"])
 
-    def long_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["token", "root"]).filter(pa.array(is_long(batch.column("token").to_numpy())))
-
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_buckets(batches, "token"):
             node, sizes = group.column("node").to_numpy(), group.column("n").to_numpy()
@@ -275,8 +266,7 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
 
     # Sets are large, so only those with a possible partner are sent.
     partnered = context.broadcast(bitmap(
-        together(lists(nodes.withColumn("root", F.col("node"))).mapInArrow(
-            spread, "token long, node long, n long, bits binary, root long, side int"))
+        together(lists(nodes.withColumn("root", F.col("node")), taken_apart, "side int"))
         .mapInArrow(members, "hash long, needed long")
         .groupBy("hash", "needed").count().filter("count >= needed")))
     first = materialize(
@@ -284,12 +274,10 @@ def find_links(texts: DataFrame, sketches: DataFrame, frequent, size: int, perce
         .mapInArrow(connect, "a long, b long"), "shingle-links")
     roots = components(first)
 
-    possible = F.pandas_udf(lambda node: pd.Series(within(partnered.value, node.to_numpy(np.int64).view(np.uint64))),
-                            "boolean")
-    rooted = (nodes.filter(possible("node")).join(roots, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
-    listed = lists(rooted)
-    cuts = materialize(main_roots(listed.mapInArrow(long_lists, "token long, root long")), "shingle-cuts")
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # Written once, as both the cuts and the lists themselves need it.
+    listed = materialize(lists(rooted, with_partner, "long boolean"), "shingle-tokens")
+    cuts = materialize(main_roots(listed.filter("long").select("token", "root")), "shingle-cuts")
     pairs = materialize(together(cut_lists(listed, cuts)).mapInArrow(apart, "a long, b long, needed long")
                         .groupBy("a", "b", "needed").count().filter("count >= needed").select("a", "b"), "shingle-pairs")
     ends = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash")))
