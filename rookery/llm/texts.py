@@ -27,9 +27,10 @@ PLAIN = bytes(b if ALPHANUMERIC[b] else 0x20 for b in bytes(range(256)).lower())
 
 #: Bytes hashed at once, few enough for a processor's cache; texts are cut between words.
 PIECE = 1 << 16
-_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: A random number for each byte at each of the first places of a word; later places scale them anew.
+_PLACES = 64
+_CODES = np.random.default_rng(7).integers(1, 2**63, _PLACES * 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -44,33 +45,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    global _powers
-    if len(_powers[0]) < size:
-        made = []
-        for base in (_BASE, pow(_BASE, -1, 2**64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            made.append(np.multiply.accumulate(steps))
-        _powers = (made[0], made[1])
-    return _powers
-
-
 def _hash_piece(data: np.ndarray, letters: np.ndarray,
                 most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, byte after the last, and hash of each word.
+
+    A word's hash adds up a random number for each byte at its place in the
+    word, so words built from the same parts in another order have nothing in common.
+    """
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = letters.take(data)
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if most:
         ends = np.minimum(ends, starts + most)
-    power, inverse = _power_table(max(len(data), PIECE) + 1)
+    place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.take(_CODES, data, out=sums[1:], mode="wrap")
-    sums[1:] *= power[:len(data)]
+    np.take(_CODES, (place & (_PLACES - 1)) << 8 | data, out=sums[1:], mode="wrap")
+    if len(starts) and (ends - starts).max() > _PLACES:
+        sums[1:] *= mix((place // _PLACES).astype(np.uint64)) | np.uint64(1)
     np.cumsum(sums, out=sums)
-    return starts, ends, mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return starts, ends, mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64))
 
 
 def place_words(whole: bytes, letters: np.ndarray = SPACED,
