@@ -66,8 +66,8 @@ def tag_array(metadata: Column) -> Column:
 
 
 def tag(tags: Column, name: str) -> Column:
-    """Value of tag ``name``; a repeated tag gives its last value; absent gives null."""
-    return F.try_element_at(F.filter(tags, lambda t: t["name"] == name), F.lit(-1))["value"]
+    """Value of tag ``name``; a repeated tag gives its last value; absent gives null. Malformed lines are no tags."""
+    return F.try_element_at(F.filter(tags, lambda t: t["ok"] & (t["name"] == name)), F.lit(-1))["value"]
 
 
 def tag_values(tags: Column) -> Column:
@@ -82,21 +82,22 @@ def _values(tags: Column, values: Column | None) -> dict[str, Column]:
     return {name: values[name] for name in KNOWN_TAGS}
 
 
+# Patterns of whole values end in \z, as $ also matches before a last line break.
 def _digits_int(v: Column) -> Column:
-    return F.when(v.rlike(r"^[0-9]+$"), v.try_cast("int"))
+    return F.when(v.rlike(r"^[0-9]+\z"), v.try_cast("int"))
 
 
 def _signed_int(v: Column) -> Column:
-    return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("int"))
+    return F.when(v.rlike(r"^[+-]?[0-9]+\z"), v.try_cast("int"))
 
 
 def _pgn_date_ok(v: Column) -> Column:
-    return v.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$") & F.try_to_timestamp(
+    return v.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z") & F.try_to_timestamp(
         F.concat(v, F.lit(" 00:00:00+00:00")), F.lit("yyyy.MM.dd HH:mm:ssXXX")).isNotNull()
 
 
 def _pgn_time_ok(v: Column) -> Column:
-    return v.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$") & F.try_to_timestamp(
+    return v.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z") & F.try_to_timestamp(
         F.concat(F.lit("2000.01.01 "), v, F.lit("+00:00")), F.lit("yyyy.MM.dd HH:mm:ssXXX")).isNotNull()
 
 
@@ -113,7 +114,7 @@ def header_columns(tags: Column, values: Column | None = None) -> list[Column]:
     ``values`` is the game's :func:`tag_values` when already computed."""
     t = _values(tags, values)
     tc = t["TimeControl"]
-    tc_ok = tc.rlike(r"^[0-9]+\+[0-9]+$")
+    tc_ok = tc.rlike(r"^[0-9]+\+[0-9]+\z")
     return [
         t["Event"].alias("event_name"),
         t["Site"].alias("link"),
@@ -168,7 +169,7 @@ def tag_errors(tags: Column, values: Column | None = None) -> Column:
         bad("WhiteRatingDiff", _signed_int(t["WhiteRatingDiff"]).isNotNull()),
         bad("BlackRatingDiff", _signed_int(t["BlackRatingDiff"]).isNotNull()),
         bad("TimeControl", (tc == "-") | (
-            tc.rlike(r"^[0-9]+\+[0-9]+$")
+            tc.rlike(r"^[0-9]+\+[0-9]+\z")
             & F.split_part(tc, F.lit("+"), F.lit(1)).try_cast("int").isNotNull()
             & F.split_part(tc, F.lit("+"), F.lit(2)).try_cast("int").isNotNull())),
         bad("Termination", t["Termination"].isin(list(TERMINATION_CODES)), "Unexpected termination: "),

@@ -39,3 +39,18 @@ def test_plus_sign_in_an_archive_name(spark, tmp_path):
 
 def test_an_output_without_files_is_an_empty_table(spark, tmp_path):
     assert read_batches(spark, str(tmp_path), "id string, day string").count() == 0
+
+
+@pytest.mark.parametrize("tag, column", [("WhiteElo", "white_player_elo"), ("BlackRatingDiff", "rating_outcome_for_black"),
+                                         ("TimeControl", "timecontrol_duration"), ("UTCDate", "game_time"), ("UTCTime", "game_time")])
+def test_a_line_break_after_a_value_makes_it_invalid(spark, tag, column):
+    value = {"WhiteElo": "1500", "BlackRatingDiff": "+5", "TimeControl": "300+3", "UTCDate": "2023.01.02", "UTCTime": "10:00:00"}[tag]
+    for end in ("", "\r"):
+        p = parsed(spark, [(f'{META}\n[{tag} "{value}{end}"]', MOVES)])
+        assert (G.game_headers(p).first()[column] is None) == (pgn.accepted(p).count() == 0) == bool(end)
+
+
+def test_a_broken_line_does_not_replace_a_tag(spark):
+    name = G.game_headers(parsed(spark, [(META, MOVES)])).first()["white_player_name"]
+    p = parsed(spark, [(META + '\n[White "zz', MOVES)])
+    assert G.game_headers(p).first()["white_player_name"] == name and pgn.accepted(p).count() == 0
