@@ -83,21 +83,22 @@ GROUP BY ALL"""
 
 def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One SHA-256 for each node over its sorted runs of ids, without joining them in memory."""
-    def row(node, digest):
-        return pa.RecordBatch.from_pylist([dict(zip(["depth", "node1", "node2"], node), ends_sha256=digest.hexdigest())])
-
+    names = ["depth", "node1", "node2", "ends_sha256"]
     last, digest = None, hashlib.sha256()
     for batch in batches:
-        for *node, ids in zip(*(batch.column(c).to_pylist() for c in ["depth", "node1", "node2", "ids"])):
-            if node != last:
+        done = []
+        for *node, ids in zip(*(batch.column(c).to_pylist() for c in [*names[:3], "ids"])):
+            if node == last:
+                digest.update(b",")
+            else:
                 if last:
-                    yield row(last, digest)
+                    done.append((*last, digest.hexdigest()))
                 last, digest = node, hashlib.sha256()
-            else:
-                digest.update(b",")
             digest.update(ids.encode())
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*done)], names)
     if last:
-        yield row(last, digest)
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*last, digest.hexdigest())], names)
 
 
 def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
