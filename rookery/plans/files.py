@@ -8,7 +8,6 @@ each query with its statement.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rookery.operators import files as L
 from rookery.schemas import read_table

@@ -1,7 +1,5 @@
 """Streams between topics. The games are made up for the test."""
 
-import pytest
-
 from rookery.operators import pgn
 from rookery.sources.topic import Topic, decode_json, json_records, publish, read_topic
 from rookery.streaming import jobs
