@@ -61,20 +61,14 @@ def _jfs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _header_line(spark: SparkSession, file_path: str, limit: int = 1 << 16) -> str:
-    """The first line of a file, read through Hadoop (at most ``limit`` bytes)."""
+def _header_line(spark: SparkSession, file_path: str) -> str:
+    """The first line of a file, read through Hadoop."""
     jvm, p, fs = _jfs(spark, file_path)
-    stream = fs.open(p)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     try:
-        buf = bytearray()
-        while len(buf) < limit:
-            b = stream.read()
-            if b < 0 or b == 10:
-                break
-            buf.append(b)
+        return lines.readLine() or ""
     finally:
-        stream.close()
-    return bytes(buf).decode("utf-8", errors="replace").rstrip("\r")
+        lines.close()
 
 
 def read_comment_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rookery.functions.paths import url_path
 from rookery.operators import games as G
 from rookery.operators import pgn
+from rookery.sources.csvio import read_comment_csv
 from rookery.sources.pgn import read_pgn_archives
 from rookery.streaming.jobs import read_batches
 from tests.test_pgn import META, MOVES, parsed
@@ -54,3 +55,9 @@ def test_a_broken_line_does_not_replace_a_tag(spark):
     name = G.game_headers(parsed(spark, [(META, MOVES)])).first()["white_player_name"]
     p = parsed(spark, [(META + '\n[White "zz', MOVES)])
     assert G.game_headers(p).first()["white_player_name"] == name and pgn.accepted(p).count() == 0
+
+
+def test_a_csv_header_of_any_length(spark, tmp_path):
+    extra = [f"column_{k}" for k in range(8_000)]  # about 90 KB
+    (tmp_path / "a.csv").write_text(",".join([*extra, "text", "id"]) + "\n" + "," * len(extra) + '"one, two",7\n')
+    assert [tuple(r) for r in read_comment_csv(spark, str(tmp_path)).collect()] == [("7", "one, two")]
