@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Removes a query's shuffle files at its end instead of when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app_name: str = "rookery",
                   shuffle_partitions: int = 8) -> SparkSession:
@@ -73,11 +76,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once as Parquet below the shared folder and reads it back.
 
     Later stages read the written copy, so the work above it runs once and a
-    lost executor costs no recomputation of that lineage.
+    lost executor costs no recomputation of that lineage. Nothing needs the
+    shuffle files behind it any more, so Spark removes them once it is written.
     """
-    path = f"{run_dir(df.sparkSession, name)}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/data"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
