@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.texts import slices
+from rookery.session import shuffles_removed
 
 #: Bits of a bitmap: 16 MB.
 BITS = 1 << 27
@@ -27,10 +28,11 @@ def bitmap(hashes: DataFrame) -> np.ndarray:
     Spark builds the pages; the driver gets 16 MB at most.
     """
     bit = F.col("hash").bitwiseAND(BITS - 1)
-    pages = (hashes.select(F.shiftright(bit, 15).alias("page"), bit.bitwiseAND(_PAGE - 1).alias("bit"))
-             .groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    with shuffles_removed(hashes.sparkSession):
+        pages = (hashes.select(F.shiftright(bit, 15).alias("page"), bit.bitwiseAND(_PAGE - 1).alias("bit"))
+                 .groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))).collect()
     found = np.zeros((BITS // _PAGE, _PAGE // 8), np.uint8)
-    for row in pages.collect():
+    for row in pages:
         found[row["page"]] = np.frombuffer(row["bits"], np.uint8)
     return found.reshape(-1)
 
