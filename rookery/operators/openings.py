@@ -21,7 +21,7 @@ def opening_tree(accepted: DataFrame, first_plies: int = 8) -> DataFrame:
     lines are therefore only built for games that need them, and the number
     of rounds grows with the logarithm of the longest shared line.
     """
-    line = F.filter(pgn.main_line_entries(F.col("moves")), lambda e: pgn.is_ply(pgn.entry_kind(e)))
+    line = F.filter(pgn.main_line_entries(F.col("moves"), F.col("entries")), lambda e: pgn.is_ply(pgn.entry_kind(e)))
     games = materialize(pgn.with_headers(accepted).select(line.alias("line"), "result", "white_player_elo"), "game_lines")
 
     def beginning(plies) -> Column:

@@ -121,3 +121,17 @@ def test_accepted_plus_rejected_is_distinct_input(spark):
     rows = [(META, MOVES), (META, MOVES), (META.replace('"FM"', '"XX"'), MOVES), (META, "1-0")]
     p = parsed(spark, rows)
     assert pgn.accepted(p).count() + pgn.rejected(p).count() == 3
+
+
+# Made-up comments that look like moves, commands or ends of comments.
+@pytest.mark.parametrize("moves, entries", [
+    ("1. e4 {a [%eval 1.5] b [%clk 0:01:00]e5 12. } e5!? $3 1-0", ["e4", "[%eval 1.5]", "[%clk 0:01:00]", "e5", "!?", "$3"]),
+    ("1. e4 {[%clk 0:01:00]12. d4 {x [%eval 2] } (1. d4) *", ["e4", "[%clk 0:01:00]", "[%eval 2]", "d4"]),
+    ("{]} e8=Q+ {" + "[ " * 20000 + "}", ["e8=Q+"]),
+    ("", []),
+])
+def test_texts_without_errors_are_read_in_one_pass(spark, moves, entries):
+    found = spark.createDataFrame([(moves,)], "moves string").select(F.regexp_extract_all("moves", F.lit(pgn.NEXT_ENTRY), F.lit(1))).first()[0]
+    assert found[-1] == "" and [e for e in found if e] == entries
+    row = parsed(spark, [(META, moves)]).first()
+    assert row.entries == entries and row.errors == []
