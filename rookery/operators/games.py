@@ -87,8 +87,8 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
     """
     h = pgn.with_headers(parsed_accepted)
 
-    def entry_struct(e):
-        kind = pgn.entry_kind(e)
+    def entry_struct(typed):
+        e, kind = typed["entry"], typed["kind"]
         mf = pgn.move_fields(e, kind)
         clock = pgn.clock_seconds(e)
         san = F.when(kind.isin("move", "castle", "drop", "null"), F.struct(
@@ -122,7 +122,9 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
             F.col("timecontrol_duration").alias("duration"),
             F.col("timecontrol_increment").alias("increment"))).alias("timecontrol"),
         "termination",
-        F.transform("entries", entry_struct).alias("game_entries"),
+        # The kind is found once for each entry and then only read.
+        F.transform(F.transform("entries", lambda e: F.struct(e.alias("entry"), pgn.entry_kind(e).alias("kind"))),
+                    entry_struct).alias("game_entries"),
     )
 
 
