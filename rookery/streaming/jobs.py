@@ -105,13 +105,22 @@ def fan_out_streams(raw_stream: DataFrame, out_dir: str, checkpoint_root: str,
                     trigger: dict | None = None) -> list[StreamingQuery]:
     """One query and checkpoint per output: games (by day), moves, evals and
     the serving games and moves tables (``serving_games_b<n>``,
-    ``serving_moves_b<n>``), which insert only new ids."""
+    ``serving_moves_b<n>``), which insert only new ids.
+
+    A query before them parses each game once into ``parsed_games``, which all
+    outputs read as a stream. When only what is there now is read, the outputs
+    start after it has ended."""
     spark = raw_stream.sparkSession
-    parsed = pgn.parse_games(distinct_raw_games(raw_stream))
-    ok = pgn.accepted(parsed)
+    parsed = pgn.parse_games(distinct_raw_games(raw_stream)).drop("metadata", "moves")
+    parsing = _start(parsed.writeStream.format("parquet").option("path", f"{out_dir}/parsed_games"),
+                     f"{checkpoint_root}/parsed_games", trigger)
+    if not trigger or "availableNow" in trigger or "once" in trigger:
+        parsing.awaitTermination()
+    ok = pgn.accepted(spark.readStream.schema(parsed.schema).parquet(f"{out_dir}/parsed_games"))
     games = G.games_table(ok)
     moves = G.moves_table(ok)
     queries = [
+        parsing,
         _start(games.writeStream.format("parquet").partitionBy("day").option("path", f"{out_dir}/games"),
                f"{checkpoint_root}/games", trigger),
         _start(moves.writeStream.format("parquet").option("path", f"{out_dir}/moves"),
