@@ -15,23 +15,35 @@ from rookery.session import materialize
 
 #: Vectors from which the cells are learned, at most.
 SAMPLE = 100_000
+#: Vectors of a block that are compared with another block at once.
+ROWS = 256
 
 
 def _closest(own: np.ndarray, others: np.ndarray, k: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``others`` with the highest cosine to each row of ``own``, and the cosines."""
-    cosines = own @ others.T
-    if same:
-        np.fill_diagonal(cosines, -np.inf)
     k = min(k, len(others) - same)
-    at = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k else np.zeros((len(own), 0), np.int64)
-    return at, np.take_along_axis(cosines, at, 1)
+    at, found = np.zeros((len(own), k), np.int64), np.zeros((len(own), k))
+    for i in range(0, len(own) if k else 0, ROWS):
+        cosines = own[i:i + ROWS] @ others.T
+        if same:
+            np.fill_diagonal(cosines[:, i:], -np.inf)
+        at[i:i + ROWS] = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
+        found[i:i + ROWS] = np.take_along_axis(cosines, at[i:i + ROWS], 1)
+    return at, found
 
 
-def _matrix(row: pd.Series) -> np.ndarray:
-    return np.frombuffer(row["vectors"]).reshape(len(row["ids"]), -1)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    own = vectors.astype(float)
+    return own / np.linalg.norm(own, axis=1, keepdims=True)
 
 
-def related(vectors: DataFrame, k: int = 10, size: int = 384, block: int = 2048, most_cells: int = 1024) -> DataFrame:
+def _matrix(row: pd.Series, size: int) -> np.ndarray:
+    """The unit vectors of a block, which travel as they were given, in single or double precision."""
+    count = len(row["ids"]) * size
+    return _unit(np.frombuffer(row["vectors"], f"f{len(row['vectors']) // count}").reshape(-1, size))
+
+
+def related(vectors: DataFrame, k: int = 10, size: int = 384, block: int = 8192, most_cells: int = 1024) -> DataFrame:
     """The ``k`` vectors closest to each one by cosine: ``id, rank, related_id, similarity``.
 
     Takes the distinct ``id`` whose ``embeddings`` are ``size`` finite numbers, not all zero.
@@ -57,10 +69,10 @@ def related(vectors: DataFrame, k: int = 10, size: int = 384, block: int = 2048,
     points = points.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        own = np.stack(rows["embeddings"]).astype(float)
-        own /= np.linalg.norm(own, axis=1, keepdims=True)
+        given = np.stack(rows["embeddings"])
+        own = _unit(given)
         least = _closest(own, own, k, True)[1].min(1, initial=1.0) if len(own) > k else [-1.0]
-        return pd.DataFrame([(rows["cell"][0], rows["part"][0], list(rows["id"]), own.tobytes(), own.sum(0).tolist(), float(min(least)))],
+        return pd.DataFrame([(rows["cell"][0], rows["part"][0], list(rows["id"]), given.tobytes(), own.sum(0).tolist(), float(min(least)))],
                             columns=["cell", "part", "ids", "vectors", "total", "reach"])
 
     packed = materialize(points.groupBy("cell", "part").applyInPandas(
@@ -76,7 +88,7 @@ def related(vectors: DataFrame, k: int = 10, size: int = 384, block: int = 2048,
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = rows[rows["asks"]].iloc[0], rows[~rows["asks"]].iloc[0]
         same = a["cell"] == b["cell"] and a["part"] == b["part"]
-        at, cosines = _closest(_matrix(a), _matrix(b), k, same)
+        at, cosines = _closest(_matrix(a, size), _matrix(b, size), k, same)
         return pd.DataFrame({"id": np.repeat(np.array(a["ids"], object), at.shape[1]),
                              "related_id": np.array(b["ids"], object)[at.ravel()], "similarity": cosines.ravel()})
 
@@ -98,7 +110,7 @@ def _near_cells(packed: DataFrame, size: int) -> list[tuple[int, int]]:
     def widest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame({"cell": rows["cell"], "angle": [
-                float(np.arccos(np.clip(_matrix(r) @ of.value[r["cell"]], -1, 1)).max()) for _, r in rows.iterrows()]})
+                float(np.arccos(np.clip(_matrix(r, size) @ of.value[r["cell"]], -1, 1)).max()) for _, r in rows.iterrows()]})
 
     widths = packed.select("cell", "ids", "vectors").mapInPandas(widest, "cell int, angle double").groupBy("cell").agg(F.max("angle").alias("angle"))
     angle = totals[["cell"]].merge(widths.toPandas(), on="cell")["angle"].to_numpy()
