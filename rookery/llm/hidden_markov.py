@@ -2,8 +2,9 @@
 
 Each word is emitted by one of a few latent states that follow one another, so
 the model can tell apart, for example, languages and registers. Every word has
-emission probabilities of its own. They stay in a table keyed by word, and each
-block of texts is joined with those of its words. Baum-Welch counts are computed
+emission probabilities of its own. They stay in a table keyed by word. Those of the
+most frequent words, a bounded number, are sent to every task, and each block of
+texts is joined with those of its other words. Baum-Welch counts are computed
 for the blocks and summed; the exact likelihood of a text comes from the scaled
 forward recursion. Words are known by their 64-bit hashes.
 """
@@ -19,13 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.texts import hash_words, in_fold, read_table, slices
-from rookery.session import materialize
+from rookery.llm.texts import HashIndex, Shared, hash_words, in_fold, read_table, slices
+from rookery.session import WorkTables
 
 #: Latent states.
 STATES = 4
 #: Bytes of text in a block, which is joined with its words' emissions as a whole.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
+#: The most words whose emissions are sent to every task.
+FREQUENT = 1 << 18
 #: Baum-Welch rounds over the whole corpus, and those before on a few texts.
 ROUNDS, FIRST_ROUNDS = 2, 15
 #: Texts of the first rounds and bytes of each, which only give the later ones a starting point.
@@ -79,22 +82,46 @@ def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words[order], rank[ids], begins
 
 
-def write_blocks(texts: DataFrame, name: str) -> DataFrame:
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with the first bytes of all before the second ones; mostly small ones take little room."""
+    data = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(data: pa.Buffer, kind: type) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    size, count = np.dtype(kind).itemsize, int.from_bytes(data[:8].to_pybytes(), "little")
+    found = np.frombuffer(pa.decompress(data[8:], count * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(found.reshape(size, count).T).view(kind).reshape(count)
+
+
+def write_blocks(texts: DataFrame, tables: WorkTables, name: str) -> DataFrame:
     """Blocks of encoded texts from the columns ``place`` and ``text`` (binary)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 33
         for part, raw in slices(batches, "text", BLOCK_BYTES):
             words, ids, begins = encode(raw)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([part.column("place").to_numpy().tobytes()]),
-                 pa.array([words.view(np.int64)], pa.list_(pa.int64())), pa.array([ids.astype(np.int32).tobytes()]),
-                 pa.array([begins.astype(np.int64).tobytes()])], ["block", "places", "words", "ids", "begins"])
+                [pa.array([block]), pa.array([pack(part.column("place").to_numpy())]),
+                 pa.array([words.view(np.int64)], pa.list_(pa.int64())), pa.array([pack(ids.astype(np.int32))]),
+                 pa.array([pack(begins.astype(np.int64))])], ["block", "places", "words", "ids", "begins"])
             block += 1
 
-    return materialize(texts.mapInArrow(
+    return tables.write(texts.mapInArrow(
         read, "block long, places binary, words array<long>, ids binary, begins binary"), name)
 
 
+def frequent_uses(sums: DataFrame) -> int:
+    """The uses from which on a word is frequent; at most ``FREQUENT`` words have as many."""
+    least, words = 1 << 62, 0
+    for row in sums.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        words += row["words"]
+        if words > FREQUENT:
+            break
+        least = row["n"]
+    return least
+
+
 def with_emissions(blocks: DataFrame, sums: DataFrame, totals: Totals, schema: str,
                    work: Callable[[dict, Model, np.ndarray], pa.Table]) -> DataFrame:
     """Rows that ``work`` makes of each block, the model of its words, and their counts in training."""
@@ -103,18 +130,38 @@ def with_emissions(blocks: DataFrame, sums: DataFrame, totals: Totals, schema: s
     table = sums.select("word", "n", *[
         ((F.col(n) + PRIOR * float(share)) / uses * (F.col("n") + SMOOTHING) / float(norm)).cast("float").alias(n)
         for n, share, norm in zip(names, totals.shares, totals.norms)])
-    found = (blocks.select(F.col("block").alias("within"), F.posexplode("words").alias("at", "word"))
-             .join(table, "word").select("within", "at", "n", *names))
+    least = frequent_uses(sums)
+    common = table.filter(F.col("n") >= least).toArrow()
+    sent = Shared(blocks.sparkSession.sparkContext, (
+        HashIndex(common.column("word").to_numpy().view(np.uint64)), common.column("n").to_numpy(),
+        np.array([common.column(n).to_numpy() for n in names])))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = sent.value[0]
+        for batch in batches:
+            for block, words in zip(batch.column("block"), batch.column("words")):
+                words = words.values.to_numpy()
+                at = np.flatnonzero(index.find(words.view(np.uint64)) < 0)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), block.as_py())), pa.array(at.astype(np.int32)), pa.array(words[at])],
+                    ["within", "at", "word"])
+
+    found = (blocks.select("block", "words").mapInArrow(others, "within long, at int, word long")
+             .join(table.filter(F.col("n") < least), "word").select("within", "at", "n", *names))
 
     def one(block: pa.Table, known: pa.Table) -> pa.Table:
         row = {c: block.column(c)[0] for c in block.column_names}
         data = {"words": row["words"].values.to_numpy().view(np.uint64)} | {
-            c: np.frombuffer(row[c].as_buffer(), kind) for c, kind in
+            c: unpack(row[c].as_buffer(), kind) for c, kind in
             (("places", np.int64), ("ids", np.int32), ("begins", np.int64))}
-        at = known.column("at").to_numpy()
         emissions = np.repeat(totals.unseen()[:, None], len(data["words"]), 1)
-        emissions[:, at] = [known.column(n).to_numpy() for n in names]
         counts = np.zeros(len(data["words"]), np.int64)
+        index, uses_of, emissions_of = sent.value
+        place = index.find(data["words"])
+        at, place = np.flatnonzero(place >= 0), place[place >= 0]
+        emissions[:, at], counts[at] = emissions_of[:, place], uses_of[place]
+        at = known.column("at").to_numpy()
+        emissions[:, at] = [known.column(n).to_numpy() for n in names]
         counts[at] = known.column("n").to_numpy()
         return work(data, Model(totals.start, totals.steps, emissions), counts)
 
@@ -276,57 +323,65 @@ def first_counts(texts: list[bytes], states: int,
     return words, starts, moves, emitted
 
 
-def train(texts: DataFrame, states: int = STATES) -> tuple[DataFrame, Totals]:
+def train(texts: DataFrame, states: int = STATES, tables: WorkTables | None = None) -> tuple[DataFrame, Totals]:
     """Baum-Welch over all texts in the binary column ``text``.
 
     Each round reads every text once. The result is a table (word, n, s0, s1,
     ...) of every word's uses, in all and in each state, and what the words
-    have in common. Only sums over all words reach the driver.
+    have in common. Only sums over all words and the most frequent words reach the
+    driver. ``tables`` writes the tables between steps.
     """
     spark = texts.sparkSession
+    tables = tables or WorkTables(spark)
     names = [f"s{k}" for k in range(states)]
-    few = [bytes(r["text"]) for r in
-           texts.select(F.substring("text", 1, FIRST_BYTES).alias("text"), F.xxhash64("text").alias("draw"))
-           .orderBy("draw").limit(FIRST_TEXTS).collect()]
-    blocks = write_blocks(texts.select(F.lit(0).cast("long").alias("place"), "text"), "training-texts")
+    drawn = texts.select(F.substring("text", 1, FIRST_BYTES).alias("text"), F.xxhash64("text").alias("draw"))
+    # Every task sends its first rows to the driver, so only their numbers are compared at first.
+    last = max((r["draw"] for r in drawn.select("draw").orderBy("draw").limit(FIRST_TEXTS).collect()), default=0)
+    few = [bytes(r["text"]) for r in drawn.filter(F.col("draw") <= last).orderBy("draw").limit(FIRST_TEXTS).collect()]
+    blocks = write_blocks(texts.select(F.lit(0).cast("long").alias("place"), "text"), tables, "training-texts")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, ids in zip(batch.column("words"), batch.column("ids")):
-                times = np.bincount(np.frombuffer(ids.as_buffer(), np.int32), minlength=len(words))
+                times = np.bincount(unpack(ids.as_buffer(), np.int32), minlength=len(words))
                 yield pa.RecordBatch.from_arrays([words.values, pa.array(times)], ["word", "n"])
 
     counts = (blocks.select("words", "ids").mapInArrow(count_words, "word long, n long")
               .groupBy("word").agg(F.sum("n").alias("n")))
     words, starts, steps, emitted = first_counts(few, states)
     begun = spark.createDataFrame(pa.table([pa.array(words.view(np.int64)), *map(pa.array, emitted)], ["word", *names]))
-    sums = materialize(counts.join(begun, "word", "left").select(
-        "word", "n", *[F.coalesce(n, F.lit(0.0)).alias(n) for n in names]), "word-states")
+    sums = tables.write(counts.join(begun, "word", "left").select(
+        "word", "n", *[F.coalesce(n, F.lit(0.0)).cast("float").alias(n) for n in names]), "word-states")
     totals = summed(sums, starts, steps)
 
     def count(block: dict, model: Model, _: np.ndarray) -> pa.Table:
         starts, steps, places = expected_counts(model, block["ids"], block["begins"])
         emitted = np.zeros(model.emissions.shape)
         add_emissions(emitted, block["ids"], places)
-        # Starts and transitions travel as words of another kind.
-        moves = np.column_stack([starts, steps.T])
-        more = moves.shape[1]
+        # Starts and transitions travel as words of another kind. A word's other uses are in the last state.
+        moves = np.concatenate([starts, steps.ravel()])
+        more = len(moves)
         return pa.table(
             [pa.array(np.repeat([1, 0], [more, len(block["words"])]).astype(np.int32)),
              pa.array(np.concatenate([np.arange(more), block["words"].view(np.int64)])),
              pa.array(np.concatenate([np.zeros(more, np.int64), np.bincount(block["ids"], minlength=len(block["words"]))])),
-             *[pa.array(np.concatenate([m, e]).astype(np.float32)) for m, e in zip(moves, emitted)]],
-            ["kind", "word", "n", *names])
+             *[pa.array(np.concatenate([moves, e]).astype(np.float32)) for e in emitted[:-1]]],
+            ["kind", "word", "n", *names[:-1]])
 
-    schema = "kind int, word long, n long, " + ", ".join(f"{n} float" for n in names)
+    schema = "kind int, word long, n long, " + ", ".join(f"{n} float" for n in names[:-1])
+    rest = F.greatest(F.col("n") - sum(F.col(n) for n in names[:-1]), F.lit(0.0))
     for _ in range(ROUNDS):
         found = with_emissions(blocks, sums, totals, schema, count)
-        found = materialize(found.groupBy("kind", "word").agg(*[F.sum(c).alias(c) for c in ("n", *names)]), "word-states")
-        moves = np.zeros((states + 1, states))
+        found = found.groupBy("kind", "word").agg(*[F.sum(c).alias(c) for c in ("n", *names[:-1])])
+        found = tables.write(found.select(
+            "kind", "word", "n", *[F.col(n).cast("float") for n in names[:-1]], rest.cast("float").alias(names[-1])), "word-states")
+        moves = np.zeros((states + 1) * states)
         for r in found.filter("kind = 1").collect():
-            moves[r["word"]] = [r[n] for n in names]
+            moves[r["word"]] = r[names[0]]
+        moves = moves.reshape(-1, states)
         sums = found.filter("kind = 0").drop("kind")
         totals = summed(sums, moves[0], moves[1:].T)
+    tables.remove("training-texts")
     return sums, totals
 
 
@@ -343,12 +398,13 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     def binary(column: str):
         return F.encode(F.coalesce(F.col(column), F.lit("")), "utf-8").alias("text")
 
-    sums, totals = train(training.select(binary(f"`{text}`")))
+    tables = WorkTables(docs.sparkSession)
+    sums, totals = train(training.select(binary(f"`{text}`")), tables=tables)
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     # Written with their numbers, by which the scores find their rows again.
-    rows = materialize(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"),
+    rows = tables.write(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"),
                                    F.monotonically_increasing_id().alias("place")), "numbered-texts")
-    blocks = write_blocks(rows.select("place", binary(f"row.`{text}`")), "encoded-texts")
+    blocks = write_blocks(rows.select("place", binary(f"row.`{text}`")), tables, "encoded-texts")
 
     def score(block: dict, model: Model, counts: np.ndarray) -> pa.Table:
         ids, begins = block["ids"], block["begins"]

@@ -99,6 +99,32 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class WorkTables:
+    """Tables that a job writes for its own later steps, removed as soon as none needs them.
+
+    Each name stands for one table: writing it again removes the former one.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``materialize`` for a table that may go before the job ends; ``df`` may read the former one."""
+        path = f"{run_dir(self._spark, name)}/data"
+        with shuffles_removed(self._spark):
+            # Smaller files are worth the time, as these tables stand beside each other.
+            df.write.option("compression", "zstd").parquet(path)
+        self.remove(name)
+        self._made[name] = path
+        return self._spark.read.parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Removes the table of this name that this object has written, if any."""
+        if name in self._made:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartitions ``df`` when it has fewer partitions than the
     cluster has cores (for example one small file), so CPU-heavy per-row work

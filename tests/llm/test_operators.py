@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up rows."""
 
+import glob
 import os
 import random
 from collections import Counter
@@ -12,6 +13,7 @@ from rookery.llm import (
     decontaminate, exact_dedup, hidden_markov, jaccard_join, language_id, license_scan, packing, sharding,
     substring_dedup, toxicity)
 from rookery.llm.graph import components
+from rookery.session import WorkTables, shared_dir
 
 SCHEMA = "doc_id long, text string, Shard string, kept string"  # two names that operators use themselves
 
@@ -245,6 +247,32 @@ def test_likelihoods_cover_odd_rows(docs, empty, rows):
     assert hidden_markov.score_texts(docs, empty).filter("n_known > 0").count() == 0
 
 
+def test_frequent_and_other_words_give_the_same_scores(spark, monkeypatch):
+    # Invented texts whose words differ much in frequency.
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5))}" for _ in range(60)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def scores():
+        return {r["doc_id"]: (r["n_known"], r["base_score"], r["score"]) for r in hidden_markov.score_texts(docs, docs.filter("doc_id % 3 > 0")).collect()}
+
+    expected = scores()
+    for most in (0, 20):
+        monkeypatch.setattr(hidden_markov, "FREQUENT", most)
+        got = scores()
+        assert all(got[k] == pytest.approx(v, rel=1e-5) for k, v in expected.items())
+
+
+def test_work_tables_go_when_they_are_written_again(spark, docs):
+    tables = WorkTables(spark)
+    first = tables.write(spark.range(5), "numbers")
+    second = tables.write(first.filter("id > 2"), "numbers")
+    assert second.count() == 2
+    assert not any(os.path.exists(f.replace("file://", "")) for f in first.inputFiles())
+    hidden_markov.train(docs.select(F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("text")), tables=tables)
+    assert not glob.glob(f"{shared_dir(spark).removeprefix('file:')}/rookery/training-texts-*/data")
+
+
 def test_every_word_has_its_own_states(spark):
     # Invented texts of two kinds that share no word; most words occur a few times only.
     rng = random.Random(8)
