@@ -45,7 +45,7 @@ def ingest_stream(raw_stream: DataFrame, out_dir: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = pgn.parse_games(batch).persist()
         ok = pgn.accepted(parsed)
-        G.games_table(ok).write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/games/batch={batch_id}")
+        T.write_games_by_day(G.games_table(ok), f"{out_dir}/games/batch={batch_id}", "overwrite")
         G.moves_table(ok).write.mode("overwrite").parquet(f"{out_dir}/moves/batch={batch_id}")
         G.evals_table(ok).write.mode("overwrite").parquet(f"{out_dir}/evals/batch={batch_id}")
         G.dead_letter(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
