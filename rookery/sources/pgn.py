@@ -30,7 +30,8 @@ def read_pgn_archives(spark: SparkSession, root: str, partitions: int | None = N
            .text(root)
            .select(F.col("value"), F.col("_metadata.file_path").alias("file_path")))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raw = raw.repartition(n)
+    # By number, as Spark sorts all of a task's rows before it deals them out in turn.
+    raw = raw.withColumn("number", F.monotonically_increasing_id()).repartition(n, "number")
     text = F.make_valid_utf8(F.col("value"))
     record = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text))
     base = _strip_scheme(root)

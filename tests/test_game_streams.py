@@ -2,6 +2,7 @@
 
 import re
 
+from rookery.sources.pgn import read_pgn_archives
 from rookery.streaming.jobs import fan_out_streams, ingest_stream
 from tests.test_pgn import META, MOVES
 
@@ -31,3 +32,10 @@ def test_a_batch_writes_few_files_for_each_day(spark, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/out/games")
     assert written.count() == 240 and written.select("day").distinct().count() == 12
     assert len(written.inputFiles()) <= 12 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_games_of_an_archive_are_dealt_out_without_a_sort(spark, tmp_path):
+    (tmp_path / "a.pgn").write_text(f"{META}\n\n{MOVES}\n\n" * 50)
+    games = read_pgn_archives(spark, str(tmp_path), 5)
+    assert games.count() == 50 and games.rdd.getNumPartitions() == 5
+    assert "roundrobin" not in games._jdf.queryExecution().toString().lower()
