@@ -75,7 +75,7 @@ def evals_table(parsed_accepted: DataFrame) -> DataFrame:
     ev = e.filter(pgn.entry_kind(F.col("entry")) == "eval")
     return ev.select(
         F.col("id").alias("game_id"), "move_id",
-        F.regexp_extract("entry", pgn.EVAL, 1).cast("float").alias("eval"))
+        pgn.eval_score(F.col("entry")).cast("float").alias("eval"))
 
 
 def nested_games(parsed_accepted: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
 
     def entry_struct(typed):
         e, kind = typed["entry"], typed["kind"]
-        mf = pgn.move_fields(e, kind)
+        mf = pgn.move_fields(e, kind, typed["target"])
         clock = pgn.clock_seconds(e)
         san = F.when(kind.isin("move", "castle", "drop", "null"), F.struct(
             F.when(kind == "move", F.struct(mf[0].alias("role"), mf[1].alias("file"), mf[2].alias("rank"),
@@ -105,7 +105,7 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
                      .otherwise(lookup(NAG_CODES, e)))
         comment = F.when(kind.isin("clock", "eval", "mate"), F.struct(
             F.when(kind == "clock", clock).alias("clock"),
-            F.when(kind == "eval", F.regexp_extract(e, pgn.EVAL, 1).cast("float")).alias("eval"),
+            F.when(kind == "eval", pgn.eval_score(e).cast("float")).alias("eval"),
             F.when(kind == "mate", F.regexp_extract(e, pgn.MATE, 1).cast("int")).alias("getting_mated_in"),
         ))
         return F.struct(san.alias("san"), nag.cast("int").alias("nag"), comment.alias("comment"))
@@ -122,8 +122,9 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
             F.col("timecontrol_duration").alias("duration"),
             F.col("timecontrol_increment").alias("increment"))).alias("timecontrol"),
         "termination",
-        # The kind is found once for each entry and then only read.
-        F.transform(F.transform("entries", lambda e: F.struct(e.alias("entry"), pgn.entry_kind(e).alias("kind"))),
+        # The kind and the target are found once for each entry and then only read.
+        F.transform(F.transform("entries", lambda e: F.struct(
+            e.alias("entry"), pgn.entry_kind(e).alias("kind"), F.when(~e.startswith("["), pgn.move_target(e)).alias("target"))),
                     entry_struct).alias("game_entries"),
     )
 
@@ -197,8 +198,12 @@ def dead_letter(parsed: DataFrame) -> DataFrame:
 
 
 def dead_letter_errors(parsed: DataFrame) -> DataFrame:
-    """One row per error of each rejected game: ``id, error``."""
-    return pgn.rejected(parsed).select("id", F.explode("errors").alias("error"))
+    """One row per error of each rejected game: ``id, error``.
+
+    Games without errors are left out last. A filter on ``errors`` would be
+    moved below the parsing, which then runs again for every game.
+    """
+    return parsed.select("id", F.explode_outer("errors").alias("error")).filter("error IS NOT NULL")
 
 
 def unexpected_header_counts(parsed: DataFrame) -> DataFrame:

@@ -45,12 +45,15 @@ SCORE = r"^\[%eval (?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)|#[+-]?[0-9]+)\]$"
 # group at the end. Each match begins where the last one ended, so it stops at
 # the first error. Outside comments no valid text holds "]": right after one, a
 # comment goes on. Possessive loops need no stack, however long the text.
-_END = r"(?![^\s{}()])"
-_COMMENT_TEXT = r"(?:[^}\[]++|\[(?!%))*+"
+_END = r"(?:(?= )|(?![^\s{}()]))"
+_COMMENT_TEXT = r"[^}\[]*+(?:\[(?!%)[^}\[]*+)*+"
+_NUMBER = rf"[0-9]++\.++{_END}"
+# Text without entries outside comments, then the start of a comment up to its first command, if it has one.
+_BETWEEN = (rf"\s*+(?:{_NUMBER}\s*+)?+(?:\s++|{_NUMBER}|\{{{_COMMENT_TEXT}\}}|[()]|(?:1-0|0-1|1/2-1/2|\*){_END})*+"
+            rf"(?:\{{{_COMMENT_TEXT}(?=\[)|(?!\[))")
 NEXT_ENTRY = (
-    rf"\G(?:(?<=\]){_COMMENT_TEXT}\}}|(?<!\])(?:\s++|[0-9]++\.++{_END}|\{{{_COMMENT_TEXT}\}}|[()]|(?:1-0|0-1|1/2-1/2|\*){_END}))*+"
-    rf"(?:(?:(?<!\])(?!\[)|(?:\{{|(?<=\])){_COMMENT_TEXT}(?=\[))"
-    rf"({MOVE_BODY}(?=(?:{GLYPH})?{_END})|{CLOCK_UNDER_24[1:-1]}|{SCORE[1:-1]}|(?:\$[1-6]|{GLYPH}){_END})|\z)")
+    rf"\G(?:(?<=\]){_COMMENT_TEXT}(?:(?=\[)|\}}{_BETWEEN})|(?<!\]){_BETWEEN})"
+    rf"(?:({CLOCK_UNDER_24[1:-1]}|{SCORE[1:-1]}|{MOVE_BODY}(?=(?:{GLYPH})?{_END})|(?:\$[1-6]|{GLYPH}){_END})|\z)")
 
 
 def _re(pattern: str) -> Column:
@@ -76,7 +79,8 @@ def tag_array(metadata: Column) -> Column:
 
 def tag(tags: Column, name: str) -> Column:
     """Value of tag ``name``; a repeated tag gives its last value; absent gives null. Malformed lines are no tags."""
-    return F.try_element_at(F.filter(tags, lambda t: t["ok"] & (t["name"] == name)), F.lit(-1))["value"]
+    tags = F.reverse(F.when(F.array_contains(tags["ok"], False), F.filter(tags, lambda t: t["ok"])).otherwise(tags))
+    return F.get(tags["value"], F.array_position(tags["name"], name).cast("int") - 1)
 
 
 def tag_values(tags: Column) -> Column:
@@ -324,9 +328,14 @@ def entry_kind(e: Column) -> Column:
 
 def clock_seconds(e: Column) -> Column:
     """Seconds left on the clock of a ``[%clk H:MM:SS]`` entry."""
-    return (F.regexp_extract(e, CLOCK, 1).cast("int") * 3600
-            + F.regexp_extract(e, CLOCK, 2).cast("int") * 60
-            + F.regexp_extract(e, CLOCK, 3).cast("int"))
+    return (F.substring_index(F.substring(e, 7, 2), ":", 1).cast("int") * 3600
+            + F.substring(e, -6, 2).cast("int") * 60
+            + F.substring(e, -3, 2).cast("int"))
+
+
+def eval_score(e: Column) -> Column:
+    """The decimal score of an ``[%eval 1.5]`` entry, as text."""
+    return F.substring(e, F.lit(8), F.length(e) - 8)
 
 
 def is_ply(kind: Column) -> Column:
@@ -349,16 +358,21 @@ def decode_entries(entries: DataFrame) -> DataFrame:
                F.when(e.startswith("$"), F.substring(e, 2, 10).cast("int") - 1)
                .otherwise(lookup(NAG_CODES, e))).cast("int").alias("nag"),
         F.when(F.col("kind") == "clock", clock).cast("int").alias("clock"),
-        F.when(F.col("kind") == "eval", F.regexp_extract(e, EVAL, 1).cast("float")).alias("eval"),
+        F.when(F.col("kind") == "eval", eval_score(e).cast("float")).alias("eval"),
         F.when(F.col("kind") == "mate", F.regexp_extract(e, MATE, 1).cast("int")).alias("mate"),
     )
 
 
-def move_fields(san: Column, kind: Column) -> list[Column]:
+def move_target(san: Column) -> Column:
+    """A SAN move up to its target square."""
+    return F.rtrim(F.substring_index(san, "=", 1), F.lit("+#"))
+
+
+def move_fields(san: Column, kind: Column, target: Column | None = None) -> list[Column]:
     """Piece, origin hint, target, capture, promotion, castle side, check and
-    mate of a SAN move, read from the notation only (no board is replayed)."""
-    promoted = F.substring_index(san, "=", 1)
-    square = F.rtrim(promoted, F.lit("+#"))
+    mate of a SAN move, read from the notation only (no board is replayed).
+    ``target`` is the move's :func:`move_target` when already computed."""
+    square = move_target(san) if target is None else target
     before = F.substring(square, F.lit(1), F.length(square) - 2)
     piece = lookup(ROLE_CODES, F.substring(san, 1, 1))
     is_move = kind == "move"
@@ -370,7 +384,7 @@ def move_fields(san: Column, kind: Column) -> list[Column]:
         F.when(is_move | is_drop, file_code(F.substring(square, -2, 1))).alias("to_file"),
         F.when(is_move | is_drop, rank_code(F.substring(square, -1, 1))).alias("to_rank"),
         san.contains("x").alias("capture"),
-        F.when(is_move & san.contains("="), lookup(ROLE_CODES, F.substring(san, F.length(promoted) + 2, F.lit(1))))
+        F.when(is_move & san.contains("="), lookup(ROLE_CODES, F.substring(F.substring_index(san, "=", -1), 1, 1)))
         .cast("tinyint").alias("promotion"),
         F.when(kind == "castle", F.when(san.startswith("O-O-O"), 1).otherwise(0))
         .cast("tinyint").alias("castle_side"),

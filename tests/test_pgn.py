@@ -135,3 +135,10 @@ def test_texts_without_errors_are_read_in_one_pass(spark, moves, entries):
     assert found[-1] == "" and [e for e in found if e] == entries
     row = parsed(spark, [(META, moves)]).first()
     assert row.entries == entries and row.errors == []
+
+
+def test_errors_are_listed_without_parsing_twice(spark):
+    raw = spark.createDataFrame([(META, MOVES), (META.replace('"FM"', '"XX"'), MOVES)], "metadata string, moves string")
+    errors = G.dead_letter_errors(pgn.parse_games(pgn.with_game_key(raw)))
+    assert [r.error for r in errors.collect()] == ["Unexpected player title: XX"]
+    assert errors._jdf.queryExecution().optimizedPlan().toString().count("Unexpected header: ") == 1
