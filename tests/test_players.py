@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rookery.operators import openings, pgn
 from rookery.plans import chess
@@ -105,3 +106,16 @@ def test_player_move_quality(spark, games, folder):
     assert {r["player"]: tuple(r)[1:] for r in rows} == {
         p: (n, len(losses), pytest.approx(sum(losses) / len(losses)) if losses else None, b) for p, (n, losses, b) in found.items()}
     assert sum(r["scored_moves"] for r in rows) > 100 and sum(r["blunders"] for r in rows) > 0
+
+
+# Made-up texts with nested, unclosed and commented parentheses.
+@pytest.mark.parametrize("moves, entries", [
+    ("1. e4 (1. d4 {a ) b} d5) e5 1-0", ["e4", "e5"]),
+    ("1. e4 (1. d4 (1. c4) (1. a3 (1. b3)) d5) e5 $4 1-0", ["e4", "e5", "$4"]),
+    ("1. e4 {(} (1. d4) e5 {)[%eval 1]} 1-0", ["e4", "e5", "[%eval 1]"]),
+    ("1. e4 ) e5 (1. d4) c5 (d5 a6 *", ["e4", "e5", "c5"]),
+])
+def test_main_line_leaves_variations_out(spark, moves, entries):
+    game = spark.createDataFrame([("", moves)], "metadata string, moves string")
+    line = pgn.parse_games(game).select(pgn.main_line_entries(F.col("moves"), F.col("entries")).alias("line"))
+    assert line.first().line == entries
