@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.codes import KNOWN_TAGS, NAG_CODES, lookup
+from rookery.functions.codes import KNOWN_TAGS
 from rookery.operators import pgn
+from rookery.operators.entries import decode_entries
 from rookery.schemas import GAMES_COLUMNS, MOVES_COLUMNS
 
 
@@ -82,34 +83,10 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
     """Each accepted game as one nested record: header fields plus its ordered
     list of entries, each with its decoded move, glyph and comment command.
 
-    The entry structs are built with array lambdas over the game's own
-    entries, so no shuffle regroups them.
+    Entries are decoded inside their own rows, so no shuffle regroups them.
     """
     h = pgn.with_headers(parsed_accepted)
 
-    def entry_struct(typed):
-        e, kind = typed["entry"], typed["kind"]
-        mf = pgn.move_fields(e, kind, typed["target"])
-        clock = pgn.clock_seconds(e)
-        san = F.when(kind.isin("move", "castle", "drop", "null"), F.struct(
-            F.when(kind == "move", F.struct(mf[0].alias("role"), mf[1].alias("file"), mf[2].alias("rank"),
-                                            mf[5].alias("capture"),
-                                            F.struct(mf[3].alias("file"), mf[4].alias("rank")).alias("to"),
-                                            mf[6].alias("promotion"))).alias("normal"),
-            F.when(kind == "castle", F.struct(mf[7].alias("side"))).alias("castle"),
-            F.when(kind == "drop", F.struct(mf[0].alias("role"),
-                                            F.struct(mf[3].alias("file"), mf[4].alias("rank")).alias("to"))).alias("put"),
-            mf[8].alias("is_check"), mf[9].alias("is_checkmate"),
-        ))
-        nag = F.when(kind == "nag", F.when(e.startswith("$"), F.substring(e, 2, 10).cast("int") - 1)
-                     .otherwise(lookup(NAG_CODES, e)))
-        comment = F.when(kind.isin("clock", "eval", "mate"), F.struct(
-            F.when(kind == "clock", clock).alias("clock"),
-            F.when(kind == "eval", pgn.eval_score(e).cast("float")).alias("eval"),
-            F.when(kind == "mate", F.regexp_extract(e, pgn.MATE, 1).cast("int")).alias("getting_mated_in"),
-        ))
-        return F.struct(san.alias("san"), nag.cast("int").alias("nag"), comment.alias("comment"))
-
     def player(side: str):
         return F.struct(F.col(f"{side}_player_name").alias("name"), F.col(f"{side}_player_elo").alias("elo"),
                         F.col(f"{side}_player_title").alias("title"))
@@ -122,10 +99,7 @@ def nested_games(parsed_accepted: DataFrame) -> DataFrame:
             F.col("timecontrol_duration").alias("duration"),
             F.col("timecontrol_increment").alias("increment"))).alias("timecontrol"),
         "termination",
-        # The kind and the target are found once for each entry and then only read.
-        F.transform(F.transform("entries", lambda e: F.struct(
-            e.alias("entry"), pgn.entry_kind(e).alias("kind"), F.when(~e.startswith("["), pgn.move_target(e)).alias("target"))),
-                    entry_struct).alias("game_entries"),
+        decode_entries("entries").alias("game_entries"),
     )
 
 

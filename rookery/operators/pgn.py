@@ -38,8 +38,10 @@ TAG_LINE = r'(?s)^\[\S+ ".*"\]\z'
 VALID_TOKEN = (rf"^(?:[0-9]+\.+|1-0|0-1|1/2-1/2|\*|[()]|{MOVE_BODY}(?:{GLYPH})?"
                rf"|\$[1-6]|{GLYPH})$")
 # A clock under 24 hours, and a decimal or mate score.
-CLOCK_UNDER_24 = r"^\[%clk (?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\]$"
-SCORE = r"^\[%eval (?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)|#[+-]?[0-9]+)\]$"
+_CLOCK_COMMAND = r"clk (?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_SCORE_COMMAND = r"eval (?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)|#[+-]?[0-9]+)"
+CLOCK_UNDER_24 = rf"^\[%{_CLOCK_COMMAND}\]$"
+SCORE = rf"^\[%{_SCORE_COMMAND}\]$"
 
 # The next entry of a movetext without errors, as its only group, or an empty
 # group at the end. Each match begins where the last one ended, so it stops at
@@ -51,9 +53,11 @@ _NUMBER = rf"[0-9]++\.++{_END}"
 # Text without entries outside comments, then the start of a comment up to its first command, if it has one.
 _BETWEEN = (rf"\s*+(?:{_NUMBER}\s*+)?+(?:\s++|{_NUMBER}|\{{{_COMMENT_TEXT}\}}|[()]|(?:1-0|0-1|1/2-1/2|\*){_END})*+"
             rf"(?:\{{{_COMMENT_TEXT}(?=\[)|(?!\[))")
+# What mostly stands between two entries. Other text, and entries not found after this, take the longer way.
+_MOSTLY = r"(?<=\]) (?:(?=\[)|\} (?:[0-9]++\.++ )?+(?=[a-hKQRBNO]))|(?<!\]) \{ (?=\[)"
 NEXT_ENTRY = (
-    rf"\G(?:(?<=\]){_COMMENT_TEXT}(?:(?=\[)|\}}{_BETWEEN})|(?<!\]){_BETWEEN})"
-    rf"(?:({CLOCK_UNDER_24[1:-1]}|{SCORE[1:-1]}|{MOVE_BODY}(?=(?:{GLYPH})?{_END})|(?:\$[1-6]|{GLYPH}){_END})|\z)")
+    rf"\G(?:{_MOSTLY}|(?<=\]){_COMMENT_TEXT}(?:(?=\[)|\}}{_BETWEEN})|(?<!\]){_BETWEEN})"
+    rf"(?:(\[%(?:{_CLOCK_COMMAND}|{_SCORE_COMMAND})\]|{MOVE_BODY}(?=(?:{GLYPH})?{_END})|(?:\$[1-6]|{GLYPH}){_END})|\z)")
 # A comment, as its only group, or a pair of parentheses with none inside but in comments.
 VARIATION = r"(\{[^}]*+\}?+)|\((?:[^(){}]++|\{[^}]*+\}?+)*+\)"
 
@@ -375,16 +379,10 @@ def decode_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def move_target(san: Column) -> Column:
-    """A SAN move up to its target square."""
-    return F.rtrim(F.substring_index(san, "=", 1), F.lit("+#"))
-
-
-def move_fields(san: Column, kind: Column, target: Column | None = None) -> list[Column]:
+def move_fields(san: Column, kind: Column) -> list[Column]:
     """Piece, origin hint, target, capture, promotion, castle side, check and
-    mate of a SAN move, read from the notation only (no board is replayed).
-    ``target`` is the move's :func:`move_target` when already computed."""
-    square = move_target(san) if target is None else target
+    mate of a SAN move, read from the notation only (no board is replayed)."""
+    square = F.rtrim(F.substring_index(san, "=", 1), F.lit("+#"))
     before = F.substring(square, F.lit(1), F.length(square) - 2)
     piece = lookup(ROLE_CODES, F.substring(san, 1, 1))
     is_move = kind == "move"

@@ -64,7 +64,7 @@ def game_topics_stream(raw: topic.Topic, games: topic.Topic, errors: topic.Topic
     are dropped by their ids, which stay in the checkpointed state.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = pgn.parse_games(batch).persist()
+        parsed = pgn.parse_games(batch).select("id", "tag_values", "entries", "errors").persist()
         topic.publish(topic.json_records(G.nested_games(pgn.accepted(parsed)), "id"), games, batch_id)
         topic.publish(topic.json_records(G.dead_letter_errors(parsed), "id"), errors, batch_id)
         parsed.unpersist()
