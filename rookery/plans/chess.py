@@ -71,7 +71,10 @@ def ingest(spark: SparkSession, raw: DataFrame, out_dir: str, files_per_bucket:
     new = pgn.distinct_games(raw)
     if spark.table(ledger).inputFiles():
         new = new.join(spark.table(ledger), "id", "left_anti")
-    parsed = materialize(pgn.parse_games(new), "ingest_parsed")
+    # Only rejected games are written with their text.
+    parsed = materialize(pgn.parse_games(new).select(
+        "id", *(F.when(F.size("errors") > 0, F.col(text)).alias(text) for text in ("metadata", "moves")),
+        "tag_values", "entries", "errors"), "ingest_parsed")
     ok = pgn.accepted(parsed)
     T.write_games_by_day(G.games_table(ok), games_path)
     T.append_bucketed(G.moves_table(ok), moves_table, files_per_bucket=files_per_bucket)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rookery.operators import games as G
 from rookery.operators import pgn
+from rookery.plans import chess
 
 META = "\n".join([
     '[Event "Rated Blitz game"]', '[Site "https://example.org/g1"]', '[Date "2023.01.01"]',
@@ -142,3 +143,11 @@ def test_errors_are_listed_without_parsing_twice(spark):
     errors = G.dead_letter_errors(pgn.parse_games(pgn.with_game_key(raw)))
     assert [r.error for r in errors.collect()] == ["Unexpected player title: XX"]
     assert errors._jdf.queryExecution().optimizedPlan().toString().count("Unexpected header: ") == 1
+
+
+def test_ingest_keeps_the_text_of_rejected_games_only(spark, tmp_path, monkeypatch):
+    written, write = [], chess.materialize
+    monkeypatch.setattr(chess, "materialize", lambda df, name: written.append(write(df, name)) or written[-1])
+    rejected = META.replace('"Normal"', '"Lost"')
+    chess.ingest(spark, spark.createDataFrame([(META, MOVES), (rejected, MOVES)], "metadata string, moves string"), str(tmp_path / "out"))
+    assert {(r["metadata"], r["moves"]) for r in written[0].collect()} == {(None, None), (rejected, MOVES)}
